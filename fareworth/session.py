@@ -78,3 +78,34 @@ def broadcast_if_small(df: DataFrame, limit: int = settings.BROADCAST_ROW_LIMIT)
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Steps that run Python on executors (Arrow batches, pandas UDFs) need the
+    package there. It is zipped on the driver and distributed with the job's
+    files, which also covers clusters where it is not installed.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="fareworth-pkg-")
+    archive = os.path.join(folder, "fareworth.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
