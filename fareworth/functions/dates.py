@@ -63,7 +63,7 @@ def days_between(later: Column, earlier: Column) -> Column:
 
 def parse_iso_date(text: Column) -> Column:
     """A strict YYYY-MM-DD date; anything else (blanks, 0000-00-00, 2020-02-30) is null."""
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def years_between_days(days: Column) -> Column:
@@ -73,6 +73,6 @@ def years_between_days(days: Column) -> Column:
 
 def fractional_days(later_ts: Column, earlier_ts: Column) -> Column:
     """Exact elapsed days, with fractions, between two timestamps."""
-    micros = F.unix_micros(later_ts.cast("timestamp_ntz").cast("timestamp")) - F.unix_micros(
-        earlier_ts.cast("timestamp_ntz").cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", earlier_ts.cast("timestamp_ntz"),
+                              later_ts.cast("timestamp_ntz"))
     return micros / F.lit(86_400_000_000.0)
