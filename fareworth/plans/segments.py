@@ -41,3 +41,35 @@ def rfm_cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point counts of the pairwise RFM scatter views by segment, for ordinary customers."""
     return reports.rfm_scatter_points(segment_table(spark, data_dir))
+
+
+def _profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fareworth.plans.profiles import build_user_profile
+    return build_user_profile(spark, data_dir)
+
+
+def age_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age distribution of profiled customers per RFM score and value segment."""
+    return reports.age_report(segment_table(spark, data_dir), _profile(spark, data_dir))
+
+
+def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender, travel class and quota shares per RFM score and value segment."""
+    return reports.mix_report(segment_table(spark, data_dir), _profile(spark, data_dir))
+
+
+def city_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty home cities with most profiled customers per score and segment."""
+    return reports.city_report(segment_table(spark, data_dir), _profile(spark, data_dir))
+
+
+def churn_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """prob_alive and risk statistics per RFM score and value segment."""
+    from fareworth.plans.lifetime import churn_table
+    return reports.churn_report(segment_table(spark, data_dir), churn_table(spark, data_dir))
+
+
+def competitor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installed competitor apps per RFM score and value segment."""
+    from fareworth.plans.apps import app_flags
+    return reports.competitor_report(segment_table(spark, data_dir), app_flags(spark, data_dir))

@@ -49,3 +49,40 @@ def read_and_check(spark: SparkSession, path: str, schema: T.StructType) -> tupl
                      F.count(F.col(CORRUPT)).alias("bad")).first()
     good = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
     return good, ReadCheck(int(counts["rows"]), int(counts["bad"]))
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def batched_export(df: DataFrame, path: str, key: str = "user_id", batches: int = 4,
+                   resume: bool = False) -> list[tuple[int, int]]:
+    """Write a table to a folder in batches of keys, restartable without repeated rows.
+
+    A fresh run first replaces the folder with an empty headed table, then
+    adds batch i (keys whose hash falls in bucket i) as ``batch=i``. Each batch
+    overwrites only its own sub-folder, so a batch that is written again after
+    a failure replaces its earlier attempt instead of adding to it; with
+    ``resume`` batches already committed are skipped. ``df`` should be
+    materialized, as each batch reads it once. Returns (batch, rows) pairs.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(batches)).cast("int")
+    opts = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    if not resume:
+        df.limit(0).write.mode("overwrite").options(**opts).csv(path)
+    sizes = {r["b"]: r["n"] for r in df.groupBy(bucket.alias("b")).count()
+             .withColumnRenamed("count", "n").collect()}
+    out = []
+    for b in range(batches):
+        target = f"{path.rstrip('/')}/batch={b}"
+        if not (resume and _path_exists(spark_of(df), f"{target}/_SUCCESS")):
+            df.where(bucket == b).write.mode("overwrite").options(**opts).csv(target)
+        out.append((b, int(sizes.get(b, 0))))
+    return out
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession

@@ -89,3 +89,36 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+# Per-customer tables exported as headed text for downstream jobs.
+CHURN_RISK = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("frequency", T.LongType()),
+    T.StructField("recency", T.LongType()),
+    T.StructField("T", T.LongType()),
+    T.StructField("prob_alive", T.DoubleType()),
+    T.StructField("risk", T.IntegerType()),
+])
+
+COMPETITOR_APPS = T.StructType(
+    [T.StructField("user_id", T.LongType())]
+    + [T.StructField(n, T.BooleanType()) for n in ("ticketfox", "railmate", "trainspy", "berthbuddy")]
+    + [T.StructField("competitors", T.IntegerType())])
+
+CLV_FEATURES = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("frequency", T.LongType()),
+    T.StructField("recency", T.LongType()),
+    T.StructField("T", T.LongType()),
+    T.StructField("time_between", T.DoubleType()),
+    T.StructField("revenue", T.DoubleType()),
+    T.StructField("avg_basket_value", T.DoubleType()),
+    T.StructField("target_revenue", T.DoubleType()),
+])
+
+CUSTOMER_TABLES = {
+    "churn_risk": CHURN_RISK,
+    "competitor_apps": COMPETITOR_APPS,
+    "clv_features": CLV_FEATURES,
+}
