@@ -2,9 +2,12 @@
 
 Quantiles use linear interpolation between order statistics at position
 p * (n - 1), counted from 0. They are computed from (group, value, count)
-rows, so a group is never gathered whole into one task: a window sorts each
-group's distinct values only, and the count and moments come from ordinary
-hash aggregates with a map-side partial step.
+rows, and no task ever holds a whole group: the rows are range-partitioned
+by (group, value), each partition takes a running count of its own rows,
+and a small table of per-partition totals gives every partition the count
+of the group's rows in earlier partitions. A group holding most of the data
+is thus spread over many contiguous value ranges. The count and moments come
+from ordinary hash aggregates with a map-side partial step.
 """
 
 from __future__ import annotations
@@ -12,9 +15,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareworth.session import broadcast_if_small, materialize
+
 QUARTILES = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
 
 
+def cumulative_counts(counts: DataFrame, by: list[str], value: str = "v",
+                      count: str = "c") -> DataFrame:
+    """Each (group, value) row with ``cum``, the group's count up to and including the
+    value, and ``total``, the group's count.
+
+    Exact prefix sums without a window over a whole group: range partitioning
+    keeps each group's values in contiguous partitions, in value order.
+    """
+    ranged = materialize(counts.repartitionByRange(*by, value)
+                         .withColumn("part", F.spark_partition_id()))
+    local = Window.partitionBy("part", *by).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, 0)
+    running = ranged.withColumn("local_cum", F.sum(count).over(local))
+    parts = ranged.groupBy(*by, "part").agg(F.sum(count).alias("part_total"))
+    earlier = Window.partitionBy(*by).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        *by, "part",
+        F.coalesce(F.sum("part_total").over(earlier), F.lit(0)).alias("offset"),
+        F.sum("part_total").over(Window.partitionBy(*by)).alias("total"))
+    joined = running.join(broadcast_if_small(offsets), [*by, "part"], "inner")
+    return joined.select(*by, value, count, (F.col("local_cum") + F.col("offset")).alias("cum"),
+                         "total")
+
+
 def describe_by(df: DataFrame, by: list[str], value: str) -> DataFrame:
     """n, mean, std (sample), min, q25, q50, q75, max of non-null ``value`` per group.
 
@@ -30,12 +59,7 @@ def describe_by(df: DataFrame, by: list[str], value: str) -> DataFrame:
     )
     counts = (df.where(v.isNotNull()).groupBy(*by, v.alias("v"))
               .agg(F.count(F.lit(1)).alias("c")))
-    w = Window.partitionBy(*by).orderBy("v")
-    ranked = counts.select(
-        *by, "v",
-        F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
-        F.sum("c").over(Window.partitionBy(*by)).alias("total"),
-    )
+    ranked = cumulative_counts(counts, by)
     aggs = []
     for name, p in QUARTILES:
         pos = F.lit(p) * (F.col("total") - 1)

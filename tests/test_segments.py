@@ -117,3 +117,27 @@ def test_describe_handles_all_null_group(spark):
     got = {r["g"]: r for r in reports.describe_by(df, ["g"], "v").collect()}
     assert got["a"]["n"] == 0 and got["a"]["mean"] is None and got["a"]["q50"] is None
     assert got["b"]["q50"] == 3.0 and got["b"]["std"] is None
+
+
+def test_describe_quantiles_of_a_hot_group_spread_over_partitions(spark):
+    """One group holds most rows and spans many range partitions; quantiles stay exact."""
+    rng = np.random.default_rng(7)
+    hot = rng.lognormal(3.0, 1.5, 4000).round(2)
+    hot[:300] = 12.5  # a heavily repeated value
+    rows = [("hot", float(x)) for x in hot] + [("hot", None)] * 5
+    rows += [("small", 1.0), ("small", 4.0), ("single", -2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        got = {r["g"]: r for r in reports.describe_by(df.repartition(5), ["g"], "v").collect()}
+    finally:
+        spark.conf.set(key, before)
+    for group, values in (("hot", hot), ("small", np.array([1.0, 4.0])),
+                          ("single", np.array([-2.0]))):
+        row = got[group]
+        assert row["n"] == len(values)
+        for name, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
+            assert row[name] == pytest.approx(np.quantile(values, p), rel=1e-12, abs=1e-12)
+        assert row["min"] == values.min() and row["max"] == values.max()
