@@ -226,8 +226,8 @@ def calibration_holdout(tx: DataFrame, cutoff) -> DataFrame:
         F.count(F.lit(1)).alias("frequency_holdout"),
         F.try_divide(F.sum("total").cast("double"), F.sum("priced")).alias("monetary_value_holdout"),
     )
-    last_day = hold_tx.agg(F.max("purchase_date").alias("last_holdout_day"))
-    out = summary.join(hold, "user_id", "left").crossJoin(F.broadcast(last_day))
+    last_day = hold_tx.select(F.max("purchase_date")).scalar()
+    out = summary.join(hold, "user_id", "left").withColumn("last_holdout_day", last_day)
     return out.select(
         "user_id", "frequency_cal", "recency_cal", "T_cal", "monetary_value_cal",
         F.coalesce(F.col("frequency_holdout"), F.lit(0)).cast("bigint").alias("frequency_holdout"),
