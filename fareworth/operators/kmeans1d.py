@@ -177,12 +177,9 @@ def fit_large(df: DataFrame, value: str, k: int, bins: int = DEFAULT_BINS) -> Cl
                  .orderBy("c").collect())
         means = [r["mean"] for r in stats]
         sse = float(sum(r["sse"] for r in stats))
-        new = []
-        for left, right in zip(means[:-1], means[1:]):
-            mid = (left + right) / 2.0
-            below = df.where(v <= F.lit(mid)).agg(F.max(v)).first()[0]
-            new.append(float(below))
-        new.append(float(stats[-1]["top"]))
+        mids = [(left + right) / 2.0 for left, right in zip(means[:-1], means[1:])]
+        below = df.agg(*[F.max(F.when(v <= F.lit(mid), v)) for mid in mids]).first() if mids else []
+        new = [float(x) for x in below] + [float(stats[-1]["top"])]
         if new == uppers:
             break
         uppers = new

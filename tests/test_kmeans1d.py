@@ -44,3 +44,21 @@ def test_large_input_is_monotone_and_fast():
     ends, sse, xs = optimal_partition(x, w, 5)
     assert ends == sorted(ends) and len(set(ends)) == 5
     assert sse > 0
+
+
+def test_binned_fallback_is_close_to_the_exact_split(spark):
+    """Beyond the distinct-value bound, binning plus Lloyd steps stays near the optimum."""
+    from fareworth.operators.kmeans1d import assign, fit_large
+
+    rng = np.random.default_rng(3)
+    values = np.concatenate([rng.normal(10, 2, 1500), rng.normal(60, 5, 800),
+                             rng.lognormal(5, 0.4, 300), [0.0] * 50]).round(3)
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    got = fit_large(df, "v", 5, bins=64)
+    assert got.k == 5 and not got.exact
+    assert got.uppers == sorted(got.uppers) and got.uppers[-1] == values.max()
+    x, w = np.unique(values, return_counts=True)
+    _, best, _ = optimal_partition(x, w.astype(float), 5)
+    assert got.sse <= best * 1.05 + 1e-9
+    labels = [r["c"] for r in df.select(assign(df["v"], got.uppers).alias("c")).collect()]
+    assert set(labels) == set(range(5))
