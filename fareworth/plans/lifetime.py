@@ -100,6 +100,21 @@ def lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     ).alias("clv"))
 
 
+MONTHLY_DISCOUNT = 0.01
+
+
+def discounted_lifetime_value(spark: SparkSession, data_dir: str,
+                              monthly_discount: float = MONTHLY_DISCOUNT) -> DataFrame:
+    """Lifetime value over the next three 30-day months, each month's expected revenue
+    discounted by ``monthly_discount`` per month, beside the undiscounted value."""
+    summary, m = _fitted(spark, data_dir)
+    g = lt.fit_gamma_gamma(summary)
+    args = (F.col("frequency"), F.col("recency"), F.col("T"), F.col("monetary_value"), m, g)
+    return summary.select("user_id", lt.lifetime_value(*args).alias("clv"),
+                          lt.lifetime_value(*args, discount_rate=monthly_discount)
+                          .alias("discounted_clv"))
+
+
 # ---------------------------------------------------------------- churn
 
 def churn_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -190,3 +190,35 @@ def test_backtest_outputs(spark, sf001):
     assert set(top.metric) <= {"purchases", "clv"} and top.groupby("metric").size().max() <= 25
     met = lifetime.backtest_metrics_of(bt).toPandas()
     assert set(met.metric) == {"purchases", "clv"}
+
+
+def test_discounted_value_sums_discounted_monthly_increments(spark):
+    g = lt.GammaGammaModel(3.0, 4.0, 20.0, 100, 0, -1.0, True)
+    df = spark.createDataFrame([(2, 50, 300, 40.0), (0, 0, 20, 0.0), (40, 500, 510, 12.5)],
+                               "x long, tx long, T long, m double")
+    args = (F.col("x"), F.col("tx"), F.col("T"), F.col("m"), PINNED, g)
+    months = [lt.expected_purchases(F.col("x"), F.col("tx"), F.col("T"), 30 * i, PINNED)
+              .alias(f"e{i}") for i in (1, 2, 3)]
+    rows = df.select(lt.lifetime_value(*args).alias("plain"),
+                     lt.lifetime_value(*args, discount_rate=0.01).alias("disc"),
+                     lt.expected_spend(F.col("x"), F.col("m"), g).alias("spend"), *months).collect()
+    for r in rows:
+        e = [0.0, r["e1"], r["e2"], r["e3"]]
+        direct = r["spend"] * sum((e[i] - e[i - 1]) / 1.01 ** i for i in (1, 2, 3))
+        assert r["disc"] == pytest.approx(direct, rel=1e-12)
+        assert r["plain"] == pytest.approx(r["spend"] * e[3], rel=1e-12)
+        assert r["disc"] <= r["plain"]
+
+
+def test_discounted_lifetime_value_job(spark, sf001):
+    out = lifetime.discounted_lifetime_value(spark, sf001).toPandas()
+    plain = lifetime.lifetime_value(spark, sf001).toPandas()
+    assert len(out) == len(plain) and out.user_id.is_unique
+    merged = out.merge(plain, on="user_id", suffixes=("", "_plain"))
+    assert np.allclose(merged.clv, merged.clv_plain, rtol=1e-9, equal_nan=True)
+    both = merged.dropna(subset=["clv", "discounted_clv"])
+    # Refunds can make a customer's expected spend negative: discounting shrinks the size.
+    size, plain_size = both.discounted_clv.abs(), both.clv.abs()
+    assert (size <= plain_size + 1e-9).all()
+    assert (size >= plain_size / 1.01 ** 3 - 1e-9).all()
+    assert (np.sign(both.discounted_clv) == np.sign(both.clv)).all()
