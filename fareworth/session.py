@@ -87,8 +87,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per Spark context).
 
     Steps that run Python on executors (Arrow batches, pandas UDFs) need the
-    package there. It is zipped on the driver and distributed with the job's
-    files, which also covers clusters where it is not installed.
+    package there. It is zipped on the driver and handed to ``addPyFile``, the
+    same mechanism as ``--py-files``: Spark copies the archive to every
+    executor, which also covers clusters where the package is not installed.
+    Only this archive is staged on the driver; no job data is written there.
     """
     import os
     import tempfile
