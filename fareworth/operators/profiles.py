@@ -183,9 +183,11 @@ def home_city(bookings: DataFrame, stations: DataFrame, cities: DataFrame) -> Da
     """
     lookup = broadcast_if_small(station_cities(stations, cities).select("code", "city"))
     modes = modal_stations(bookings).join(lookup, "code", "left").select("user_id", "side", "city")
-    origin = modes.where(F.col("side") == "origin").select("user_id", "city").distinct()
-    dest = modes.where(F.col("side") == "dest").select("user_id", "city").distinct()
-    common = origin.intersect(dest)
+    # A city is common when it is seen on both sides; grouping treats unknown (null) cities
+    # as one member, as a set intersection would.
+    common = (modes.groupBy("user_id", "city")
+              .agg(F.min("side").alias("first_side"), F.max("side").alias("last_side"))
+              .where(F.col("first_side") != F.col("last_side")))
     per_user = common.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("members"), F.count("city").alias("known"),
         F.max("city").alias("city"))
