@@ -29,7 +29,7 @@ from fareworth.functions.dates import (
 )
 from fareworth.functions.names import name_score
 from fareworth.operators.transactions import attempts, confirmed_transactions
-from fareworth.session import broadcast_if_small, ship_package
+from fareworth.session import broadcast_if_small, materialize, ship_package
 
 RECORD_KEY = ["user_id", "name", "age", "gender", "food_choice", "berth_choice", "opted_berth",
               "opted_ss_concession", "bedroll_choice"]
@@ -132,6 +132,8 @@ def resolve_account_holder(candidates: DataFrame, cutoff: int = NAME_CUTOFF,
     matching; a sole candidate is kept as it is, and an account whose
     candidates all score below the cutoff has no holder.
     """
+    # Both branches read the candidates; cut them once instead of recomputing each branch.
+    candidates = materialize(candidates)
     needs_match = (F.col("candidates") > 1) & F.col("account_name").isNotNull()
     direct = candidates.where(~needs_match).withColumn("name_score", F.lit(None).cast("int"))
     matched = best_name_matches(candidates.where(needs_match), cutoff, limit).drop("match_rank")
