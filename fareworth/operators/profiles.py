@@ -20,7 +20,7 @@ account holding a large share of all passengers is never gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareworth import settings
@@ -69,8 +69,13 @@ def dedup_passengers(passengers: DataFrame, bookings: DataFrame,
 def account_ages(users: DataFrame, end=settings.REPORT_END) -> DataFrame:
     """Each account's birth date (strict YYYY-MM-DD, else null) and whole age at ``end``."""
     dob = parse_iso_date(F.col("dob"))
-    age = F.floor(years_between_days(F.datediff(date_lit(end), dob))).cast("int")
-    return users.select(F.col("id").alias("user_id"), dob.alias("dob"), age.alias("age"))
+    return users.select(F.col("id").alias("user_id"), dob.alias("dob"),
+                        whole_age(dob, end).alias("age"))
+
+
+def whole_age(dob: Column, end=settings.REPORT_END) -> Column:
+    """Whole years from a birth date to ``end``, floored."""
+    return F.floor(years_between_days(F.datediff(date_lit(end), dob))).cast("int")
 
 
 def candidate_passengers(dedup: DataFrame, users: DataFrame, end=settings.REPORT_END) -> DataFrame:
@@ -82,11 +87,11 @@ def candidate_passengers(dedup: DataFrame, users: DataFrame, end=settings.REPORT
     entries take the account's age. With a known account gender only entries
     of exactly that gender stay. ``candidates`` counts what is left per account.
     """
+    dob = parse_iso_date(F.col("dob"))
     accounts = users.select(F.col("id").alias("user_id"), F.col("name").alias("account_name"),
-                            F.col("gender").alias("account_gender"),
-                            parse_iso_date(F.col("dob")).alias("account_dob"))
-    ages = account_ages(users, end).select("user_id", F.col("age").alias("account_age"))
-    joined = dedup.join(accounts, "user_id", "left").join(ages, "user_id", "left")
+                            F.col("gender").alias("account_gender"), dob.alias("account_dob"),
+                            whole_age(dob, end).alias("account_age"))
+    joined = dedup.join(accounts, "user_id", "left")
     age_at_save = years_between_days(
         fractional_days(F.col("updated_at"), F.col("account_dob").cast("timestamp_ntz")))
     known_age = F.col("account_age").isNotNull()
