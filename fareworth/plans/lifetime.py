@@ -222,32 +222,32 @@ def cumulative_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and expected cumulative repeat purchase days, day by day over history and horizon.
 
     Customers are grouped into cohorts by their first purchase day; the
-    expected curve is the sum over cohorts of cohort size times E[X(d - birth)],
-    computed on a day spine whose length is fixed by the dates, not the data.
+    expected curve is the sum over cohorts of cohort size times E[X(d - birth)].
+    Each customer's purchase days form a set bounded by the calendar, so one
+    aggregate per customer and one per day fold the data to a table with a row
+    per calendar day; that table and the day spine are fixed by the dates, not
+    the data, which bounds what is broadcast.
     """
     tx = model_transactions(spark, data_dir)
     _, m = _fitted(spark, data_dir)
     start = settings.REPORT_START
     n_days = (horizon_end(CUTOFF) - start).days
-    days = (tx.select("user_id", days_between(F.col("purchase_date"), date_lit(start))
-                      .cast("int").alias("d")).distinct())
-    days = days.withColumn("birth", F.min("d").over(Window.partitionBy("user_id")))
-    repeats = days.where(F.col("d") > F.col("birth")).groupBy("d").agg(
-        F.count(F.lit(1)).alias("n"))
-    cohorts = days.where(F.col("d") == F.col("birth")).groupBy(
-        F.col("d").alias("birth")).agg(F.count(F.lit(1)).alias("size"))
+    day = days_between(F.col("purchase_date"), date_lit(start)).cast("int")
+    sets = tx.groupBy("user_id").agg(F.array_sort(F.collect_set(day)).alias("ds"))
+    days = sets.select(F.posexplode("ds").alias("pos", "d"))
+    # Position 0 is a customer's first purchase day (their cohort); later days are repeats.
+    per_day = days.groupBy("d").agg(F.count_if(F.col("pos") > 0).alias("n"),
+                                    F.count_if(F.col("pos") == 0).alias("size"))
     spine = spark.range(n_days).select(F.col("id").cast("int").alias("day"))
     curve = spine.select(F.col("day").alias("t"),
                          lt.expected_new_customer_purchases(F.col("day"), m).alias("ex"))
-    pairs = spine.join(F.broadcast(cohorts), F.col("birth") <= F.col("day"))
-    pairs = pairs.join(F.broadcast(curve), F.col("t") == F.col("day") - F.col("birth"))
-    expected = pairs.groupBy("day").agg(F.sum(F.col("size") * F.col("ex")).alias("expected"))
-    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    daily = (spine.join(repeats, spine["day"] == repeats["d"], "left")
-             .select("day", F.coalesce(F.col("n"), F.lit(0)).alias("n")))
-    actual = daily.select("day", F.sum("n").over(w).cast("bigint").alias("actual"))
-    return (actual.join(expected, "day", "left")
-            .select("day", "actual", F.coalesce(F.col("expected"), F.lit(0.0)).alias("expected")))
+    pairs = spine.join(F.broadcast(per_day), F.col("d") <= F.col("day"))
+    pairs = pairs.join(F.broadcast(curve), F.col("t") == F.col("day") - F.col("d"))
+    totals = pairs.groupBy("day").agg(F.sum("n").alias("actual"),
+                                      F.sum(F.col("size") * F.col("ex")).alias("expected"))
+    return (spine.join(totals, "day", "left")
+            .select("day", F.coalesce(F.col("actual"), F.lit(0)).cast("bigint").alias("actual"),
+                    F.coalesce(F.col("expected"), F.lit(0.0)).alias("expected")))
 
 
 def incremental_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
