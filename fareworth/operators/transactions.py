@@ -210,27 +210,38 @@ def calibration_holdout(tx: DataFrame, cutoff) -> DataFrame:
     """Lifetime summary up to the cutoff beside each customer's holdout purchases and spend.
 
     Calibration rows have ``created_at <= cutoff`` (its midnight), holdout rows
-    come after. duration_holdout runs from the cutoff to the last holdout
-    purchase day of all customers.
+    come after, so the cutoff day can hold rows of both sides. One aggregate
+    per (user, day, side) and one per user give both parts in a single pass
+    over the log; only customers with a calibration purchase are kept.
+    duration_holdout runs from the cutoff to the last holdout purchase day of
+    all customers.
     """
-    cal_tx = tx.where(F.col("created_at") <= ntz(cutoff))
-    summary = lifetime_summary(cal_tx, cutoff).select(
+    cal = F.col("created_at") <= ntz(cutoff)
+    per_day = tx.groupBy("user_id", "purchase_date", cal.alias("cal")).agg(
+        F.sum("revenue").alias("total"), F.count("revenue").alias("priced"))
+    is_cal, is_hold = F.col("cal"), ~F.col("cal")
+    cal_day = F.when(is_cal, F.col("purchase_date"))
+    cal_total = F.when(is_cal, F.coalesce(F.col("total"), F.lit(0)))
+    agg = per_day.groupBy("user_id").agg(
+        F.count_if(is_cal).alias("n"),
+        F.min(cal_day).alias("first_day"),
+        F.max(cal_day).alias("last_day"),
+        F.sum(cal_total).alias("all_total"),
+        F.min_by(cal_total, cal_day).alias("first_total"),
+        F.count_if(is_hold).alias("frequency_holdout"),
+        F.try_divide(F.sum(F.when(is_hold, F.col("total"))).cast("double"),
+                     F.sum(F.when(is_hold, F.col("priced")))).alias("monetary_value_holdout"),
+    ).where(F.col("n") > 0)
+    last_day = tx.where(~cal).select(F.max("purchase_date")).scalar()
+    repeat_total = (F.col("all_total") - F.col("first_total")).cast("double")
+    return agg.select(
         "user_id",
-        F.col("frequency").alias("frequency_cal"),
-        F.col("recency").alias("recency_cal"),
-        F.col("T").alias("T_cal"),
-        F.col("monetary_value").alias("monetary_value_cal"),
-    )
-    hold_tx = tx.where(F.col("created_at") > ntz(cutoff))
-    hold = daily_totals(hold_tx).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("frequency_holdout"),
-        F.try_divide(F.sum("total").cast("double"), F.sum("priced")).alias("monetary_value_holdout"),
-    )
-    last_day = hold_tx.select(F.max("purchase_date")).scalar()
-    out = summary.join(hold, "user_id", "left").withColumn("last_holdout_day", last_day)
-    return out.select(
-        "user_id", "frequency_cal", "recency_cal", "T_cal", "monetary_value_cal",
-        F.coalesce(F.col("frequency_holdout"), F.lit(0)).cast("bigint").alias("frequency_holdout"),
+        (F.col("n") - 1).cast("bigint").alias("frequency_cal"),
+        days_between(F.col("last_day"), F.col("first_day")).alias("recency_cal"),
+        days_between(date_lit(cutoff), F.col("first_day")).alias("T_cal"),
+        F.when(F.col("n") > 1, repeat_total / (F.col("n") - 1)).otherwise(F.lit(0.0))
+        .alias("monetary_value_cal"),
+        F.col("frequency_holdout").cast("bigint").alias("frequency_holdout"),
         F.coalesce(F.col("monetary_value_holdout"), F.lit(0.0)).alias("monetary_value_holdout"),
-        days_between(F.col("last_holdout_day"), date_lit(cutoff)).alias("duration_holdout"),
+        days_between(last_day, date_lit(cutoff)).alias("duration_holdout"),
     )
