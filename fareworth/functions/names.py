@@ -1,132 +1,40 @@
-"""Similarity from 0 to 100 of two person names (a weighted fuzzy ratio).
+"""Similarity from 0 to 100 of two person names, as a Spark column.
 
-Both names are normalised first: non-ASCII characters dropped, every non-word
-character turned into a blank, lower-cased and trimmed; an empty name scores 0.
+Names are compared as lower-case letters and digits. The score is the best of
+three views, each a share of what agrees:
 
-* ratio: 2 * LCS / (len a + len b), LCS the longest common subsequence.
-* partial ratio: best ratio of the shorter name against any same-length
-  window of the longer one.
-* token sort: ratio of the names with their words sorted.
-* token set: best ratio among the shared words and the shared words followed
-  by each side's remaining words.
-
-When the longer name is under 1.5 times the shorter, the score is the best of
-ratio, 0.95 * token sort and 0.95 * token set. Otherwise partial forms of all
-three are used, scaled by 0.9 (0.6 when the longer is over 8 times the
-shorter). Sub-scores and the result are rounded half to even.
+- edit distance of the names with their words in alphabetical order, which
+  forgives swapped names and typing errors;
+- edit distance of the names without blanks, which forgives glued names;
+- letters of shared words among those of the shorter name, at nine tenths,
+  which forgives a missing first or last name.
 """
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
-
-_NON_WORD = re.compile(r"(?u)\W")
-
-# Scales of the weighted ratio: unordered forms, partial forms, very unequal lengths.
-UNBASE_SCALE = 0.95
-PARTIAL_SCALE = 0.9
-LONG_PARTIAL_SCALE = 0.6
-PARTIAL_FROM = 1.5
-LONG_FROM = 8.0
-
-
-def normalize(text: str | None) -> str:
-    if text is None:
-        return ""
-    text = "".join(ch for ch in text if ord(ch) < 128)
-    return _NON_WORD.sub(" ", text).lower().strip()
-
-
-def lcs_length(a: str, b: str) -> int:
-    """Longest common subsequence length by bit-parallel dynamic programming."""
-    if not a or not b:
-        return 0
-    if len(a) < len(b):
-        a, b = b, a
-    masks: dict[str, int] = {}
-    for i, ch in enumerate(b):
-        masks[ch] = masks.get(ch, 0) | (1 << i)
-    full = (1 << len(b)) - 1
-    v = full
-    for ch in a:
-        m = masks.get(ch, 0)
-        u = v & m
-        v = ((v + u) | (v & ~m)) & full
-    return len(b) - bin(v).count("1")
-
-
-def _intr(x: float) -> int:
-    return int(round(x))
-
-
-def ratio(a: str, b: str) -> int:
-    if not a or not b:
-        return 0
-    return _intr(100.0 * 2.0 * lcs_length(a, b) / (len(a) + len(b)))
-
-
-def partial_ratio(a: str, b: str) -> int:
-    if not a or not b:
-        return 0
-    short, long_ = (a, b) if len(a) <= len(b) else (b, a)
-    n = len(short)
-    best = 0.0
-    for start in range(len(long_) - n + 1):
-        r = 2.0 * lcs_length(short, long_[start:start + n]) / (2 * n)
-        if r > best:
-            best = r
-            if best > 0.995:
-                return 100
-    return _intr(100.0 * best)
-
-
-def _sorted_tokens(s: str) -> str:
-    return " ".join(sorted(s.split())).strip()
-
-
-def token_sort(a: str, b: str, partial: bool) -> int:
-    f = partial_ratio if partial else ratio
-    return f(_sorted_tokens(a), _sorted_tokens(b))
-
 
-def token_set(a: str, b: str, partial: bool) -> int:
-    t1, t2 = set(a.split()), set(b.split())
-    sect = " ".join(sorted(t1 & t2))
-    c12 = (sect + " " + " ".join(sorted(t1 - t2))).strip()
-    c21 = (sect + " " + " ".join(sorted(t2 - t1))).strip()
-    sect = sect.strip()
-    f = partial_ratio if partial else ratio
-    return max(f(sect, c12), f(sect, c21), f(c12, c21))
+PART_SCALE = 0.9
 
 
-def weighted_ratio(left: str | None, right: str | None) -> int:
-    a, b = normalize(left), normalize(right)
-    if not a or not b:
-        return 0
-    base = ratio(a, b)
-    len_ratio = max(len(a), len(b)) / min(len(a), len(b))
-    if len_ratio < PARTIAL_FROM:
-        return _intr(max(base, token_sort(a, b, False) * UNBASE_SCALE,
-                         token_set(a, b, False) * UNBASE_SCALE))
-    scale = LONG_PARTIAL_SCALE if len_ratio > LONG_FROM else PARTIAL_SCALE
-    return _intr(max(base, partial_ratio(a, b) * scale,
-                     token_sort(a, b, True) * UNBASE_SCALE * scale,
-                     token_set(a, b, True) * UNBASE_SCALE * scale))
+def _words(name: Column) -> Column:
+    return F.array_distinct(F.filter(F.split(F.regexp_replace(F.lower(name), "[^a-z0-9]+", " "), " "), lambda w: w != ""))
 
 
-def _score_series(left: pd.Series, right: pd.Series) -> pd.Series:
-    out = [None if (r is None or l is None) else weighted_ratio(l, r)
-           for l, r in zip(left.where(left.notna(), None), right.where(right.notna(), None))]
-    return pd.Series(pd.array(out, dtype="Int32"))
+def _closeness(a: Column, b: Column) -> Column:
+    longest = F.greatest(F.length(a), F.length(b))
+    return F.when(longest > 0, 1 - F.levenshtein(a, b) / longest).otherwise(0.0)
 
 
 def name_score(name: Column, other: Column) -> Column:
-    """0-100 similarity of two name columns; null when either is null."""
-    # Marked non-deterministic so the optimizer evaluates it once per row instead
-    # of pushing a copy below joins for filters on the score.
-    return F.pandas_udf(_score_series, IntegerType()).asNondeterministic()(name, other)
+    """0-100 similarity of two name columns; null when either is null, 0 when either is empty."""
+    a, b = _words(name), _words(other)
+    letters = [F.array_join(w, "") for w in (a, b)]
+    ordered = _closeness(F.array_join(F.array_sort(a), " "), F.array_join(F.array_sort(b), " "))
+    glued = F.greatest(_closeness(*letters), _closeness(letters[0], F.array_join(F.reverse(b), "")),
+                       _closeness(F.array_join(F.reverse(a), ""), letters[1]))
+    shorter = F.least(*(F.length(x) for x in letters))
+    part = F.length(F.array_join(F.array_intersect(a, b), "")) / F.greatest(shorter, F.lit(1)) * PART_SCALE
+    score = F.when(shorter == 0, 0).otherwise(F.round(100 * F.greatest(ordered, glued, part)))
+    return F.when(name.isNotNull() & other.isNotNull(), score).cast("int")

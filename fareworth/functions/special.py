@@ -56,10 +56,6 @@ def lgamma(x: Column) -> Column:
     return stirling - F.when(small, F.log(prod)).otherwise(F.lit(0.0))
 
 
-def lgamma_scalar(x: float) -> float:
-    return float(lgamma_np(np.array([x]))[0])
-
-
 def series_terms(z: Column, tol_log: float = 36.0, min_terms: int = 10,
                  max_terms: int = 100_000) -> Column:
     """Terms needed for a power series in z whose ratio tends to z (z^n below e^-36)."""

@@ -240,7 +240,3 @@ def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "p
     r2 = F.when((F.col("var") > 0) & (F.col("n") > 0), F.lit(1.0) - F.col("mse") / F.col("var"))
     return out.select(F.col("n").cast("bigint"), F.col("skipped").cast("bigint"), "mse",
                       r2.alias("r2"))
-
-
-def model_dict(model) -> dict:
-    return asdict(model)

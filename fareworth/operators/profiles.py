@@ -29,7 +29,7 @@ from fareworth.functions.dates import (
 )
 from fareworth.functions.names import name_score
 from fareworth.operators.transactions import attempts, confirmed_transactions
-from fareworth.session import broadcast_if_small, materialize, ship_package
+from fareworth.session import broadcast_if_small, materialize
 
 RECORD_KEY = ["user_id", "name", "age", "gender", "food_choice", "berth_choice", "opted_berth",
               "opted_ss_concession", "bedroll_choice"]
@@ -56,12 +56,12 @@ def dedup_passengers(passengers: DataFrame, bookings: DataFrame,
     save has the greatest update time, a missing update time counting as the
     latest, then the greatest creation time.
     """
-    kept = (passengers.where(F.col("created_at") < ntz(end))
-            .join(paying_users(bookings), "user_id", "left_semi"))
     latest = F.max(F.struct(F.col("updated_at").isNull().alias("open"),
                             F.col("updated_at").alias("updated_at"),
                             F.col("created_at").alias("created_at"))).alias("latest")
-    out = kept.groupBy(*RECORD_KEY).agg(latest)
+    records = passengers.where(F.col("created_at") < ntz(end)).groupBy(*RECORD_KEY).agg(latest)
+    # Both sides are shuffled for the join alone, so Spark can split a hot account.
+    out = records.join(materialize(paying_users(bookings)), "user_id", "left_semi")
     return out.select("user_id", F.col("latest.created_at").alias("created_at"),
                       F.col("latest.updated_at").alias("updated_at"), *RECORD_KEY[1:])
 
@@ -91,7 +91,7 @@ def candidate_passengers(dedup: DataFrame, users: DataFrame, end=settings.REPORT
     accounts = users.select(F.col("id").alias("user_id"), F.col("name").alias("account_name"),
                             F.col("gender").alias("account_gender"), dob.alias("account_dob"),
                             whole_age(dob, end).alias("account_age"))
-    joined = dedup.join(accounts, "user_id", "left")
+    joined = materialize(dedup).join(accounts, "user_id", "left")
     age_at_save = years_between_days(
         fractional_days(F.col("updated_at"), F.col("account_dob").cast("timestamp_ntz")))
     known_age = F.col("account_age").isNotNull()
@@ -100,14 +100,14 @@ def candidate_passengers(dedup: DataFrame, users: DataFrame, end=settings.REPORT
     gender_ok = F.col("account_gender").isNull() | (F.col("gender") == F.col("account_gender"))
     kept = joined.where(age_ok).where(F.coalesce(gender_ok, F.lit(False)))
     kept = kept.withColumn("age", F.when(known_age, F.col("account_age")).otherwise(F.col("age")))
-    counts = kept.groupBy("user_id").agg(F.count(F.lit(1)).alias("candidates"))
+    kept = materialize(kept)
+    counts = materialize(kept.groupBy("user_id").agg(F.count(F.lit(1)).alias("candidates")))
     return kept.join(counts, "user_id", "inner").select(*PASSENGER_COLS, "account_name",
                                                         "candidates")
 
 
 def name_similarity(candidates: DataFrame) -> DataFrame:
     """Candidate rows with the 0-100 similarity of the passenger name to the account name."""
-    ship_package(candidates.sparkSession)
     return candidates.withColumn("name_score", name_score(F.col("name"), F.col("account_name")))
 
 

@@ -33,7 +33,9 @@ def fit_rfm_clusters(rfm_df: DataFrame, k: int = settings.RFM_CLUSTERS,
     """Optimal k-means clusterings of recency, frequency and revenue."""
     fits = kmeans1d.fit_histograms(measure_histogram(rfm_df), k, max_distinct)
     for name, col, _, _ in MEASURES:
-        if fits.get(name) is None:
+        if name not in fits:  # no customers
+            fits[name] = kmeans1d.Clustering([], 0.0, True)
+        elif fits[name] is None:
             fits[name] = kmeans1d.fit_large(rfm_df.where(F.col(col).isNotNull()), col, k)
     return fits
 

@@ -178,10 +178,11 @@ def lifetime_summary(tx: DataFrame, observation_end, with_money: bool = True) ->
 
 
 def holdout_totals(tx: DataFrame, cutoff) -> DataFrame:
-    """Per user, bookings strictly after the cutoff's midnight: priced count, days, revenue."""
+    """Per user, bookings strictly after the cutoff's midnight: count, those with a price, days, revenue."""
     after = tx.where(F.col("created_at") > ntz(cutoff))
     per_day = daily_totals(after)
     return per_day.groupBy("user_id").agg(
+        F.sum("bookings").alias("bookings"),
         F.sum("priced").alias("priced"),
         F.count(F.lit(1)).alias("days"),
         F.sum("total").alias("revenue"),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareworth import settings
 from fareworth.operators import transactions as tx_ops
+from fareworth.session import materialize, shared_path
+from fareworth.sources.files import write_customer_table
 from fareworth.sources.tables import Tables
 
 
@@ -21,5 +23,10 @@ def rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clv_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six features before the training cutoff and the next 90 days' revenue as target."""
-    return tx_ops.clv_features(Tables(spark, data_dir).bookings)
+    """Six features before the training cutoff and the next 90 days' revenue as target.
+
+    The table is also written, keyed by user_id, for the regression jobs.
+    """
+    table = materialize(tx_ops.clv_features(Tables(spark, data_dir).bookings))
+    write_customer_table(table, shared_path(spark, "clv_features"))
+    return table

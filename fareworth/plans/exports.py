@@ -17,15 +17,15 @@ from fareworth.session import materialize, shared_path
 def ingest_bookings(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Booking rows read with the declared schema, one per id; rows without a user quarantined.
 
-    The quarantined rows are written with their reason; the counts of rows
-    read, repeated and quarantined are logged.
+    The quarantined rows are written with their reason. The counts of rows
+    read, repeated and quarantined are added to a folder beside them.
     """
     result = ingest(spark, table_path(data_dir, "bookings"))
     target = quarantine_dir or shared_path(spark, "bookings_quarantine")
     result.quarantine.write.mode("overwrite").parquet(target)
-    import logging
-    logging.getLogger(__name__).info("bookings read=%d repeated=%d quarantined=%d",
-                                     result.read, result.repeated, result.quarantined)
+    counts = spark.createDataFrame([(result.read, result.repeated, result.quarantined)],
+                                   "read bigint, repeated bigint, quarantined bigint")
+    counts.write.mode("append").parquet(f"{target.rstrip('/')}_counts")
     return result.rows
 
 

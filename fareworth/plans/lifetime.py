@@ -33,8 +33,10 @@ def model_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lifetime summary of all customers with the cutoff as observation end."""
-    return tx_ops.lifetime_summary(model_transactions(spark, data_dir), CUTOFF)
+    """Lifetime summary of all customers with the cutoff as observation end; later days aren't read."""
+    tx = tx_ops.lifetime_transactions(Tables(spark, data_dir).bookings, settings.REPORT_START,
+                                      CUTOFF + dt.timedelta(days=1))
+    return tx_ops.lifetime_summary(tx, CUTOFF)
 
 
 def lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +163,7 @@ def clv_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", "frequency", "recency", "T", "monetary_value",
         lt.expected_purchases(x, rec, T, HORIZON_DAYS, m).alias("predicted_purchases"),
         lt.lifetime_value(x, rec, T, mv, m, g).alias("predicted_clv"),
-        F.coalesce(F.col("priced"), F.lit(0)).cast("bigint").alias("actual_purchases"),
+        F.coalesce(F.col("bookings"), F.lit(0)).cast("bigint").alias("actual_purchases"),
         F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("actual_clv"),
     )
 
@@ -301,7 +303,3 @@ def probability_alive_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     cells, m, t_max = _grid(spark, data_dir)
     return cells.select("frequency", "recency", lt.probability_alive(
         F.col("frequency"), F.col("recency"), F.lit(float(t_max)), m).alias("prob_alive"))
-
-
-def default_dates() -> dict[str, dt.date]:
-    return {"start": settings.REPORT_START, "cutoff": CUTOFF, "horizon_end": horizon_end(CUTOFF)}

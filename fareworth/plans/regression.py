@@ -45,8 +45,7 @@ def normalize_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _assembled_split(spark: SparkSession, data_dir: str):
-    table = features_table(spark, data_dir)
-    assembled = reg.assemble_features(table).join(table.select(KEY, "is_train"), KEY)
+    assembled = reg.assemble_features(features_table(spark, data_dir), keep=("is_train",))
     return assembled, assembled.where(F.col("is_train")), assembled.where(~F.col("is_train"))
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,9 +22,10 @@ def write_customer_table(df: DataFrame, path: str, key: str = "user_id") -> int:
     of customers. Returns the number of rows written.
     """
     df = df.repartitionByRange(key) if key in df.columns else df
-    (df.write.mode("overwrite").option("header", True)
+    written = Observation()
+    (df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("header", True)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
-    return df.count()
+    return int(written.get["rows"])
 
 
 def read_customer_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fareworth.functions.names import lcs_length, weighted_ratio
+from fareworth.functions.names import name_score
 from fareworth.operators import profiles as prof
 from fareworth.plans import profiles, reference_sql
 from tests.compare import assert_same_rows
@@ -26,12 +26,13 @@ def test_matches_reference_sql(spark, duck, request, which, job):
     assert_same_rows(getattr(profiles, job)(spark, data_dir), duck(data_dir), reference_sql(job))
 
 
-def test_lcs_and_scores():
-    assert lcs_length("abcbdab", "bdcaba") == 4
-    assert weighted_ratio("Ravi Kumar", "RAVI KUMAR.") == 100
-    assert weighted_ratio("Ravi Kumar", "Kumar Ravi") == 95
-    assert weighted_ratio("", "x") == 0 and weighted_ratio("  ", "x") == 0
-    assert weighted_ratio("Ravi Kumar", "qux jyxq") < 60
+def test_name_scores(spark):
+    cases = [("Ravi Kumar", "RAVI KUMAR.", 100, 100), ("Ravi Kumar", "Kumar Ravi", 100, 100), ("Ravi Kumar", "ravikumar", 100, 100),
+             ("Ravi Kumar", "kumarravi", 100, 100), ("Ravi Kumar", "Kumar", 90, 90), ("Ravi Kumar", "Ravi Kumer", 85, 95),
+             ("Ravi Kumar", "qux jyxq", 0, 50), ("", "x", 0, 0), ("  ", "x", 0, 0), (None, "x", None, None)]
+    rows = spark.createDataFrame(cases, "a string, b string, low int, high int")
+    for row in rows.withColumn("score", name_score(F.col("a"), F.col("b"))).collect():
+        assert row["score"] is None if row["low"] is None else row["low"] <= row["score"] <= row["high"], row
 
 
 def _dedup_rows(spark, rows):

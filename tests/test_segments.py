@@ -141,3 +141,10 @@ def test_describe_quantiles_of_a_hot_group_spread_over_partitions(spark):
         for name, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
             assert row[name] == pytest.approx(np.quantile(values, p), rel=1e-12, abs=1e-12)
         assert row["min"] == values.min() and row["max"] == values.max()
+
+
+def test_segments_of_no_customers(spark):
+    from fareworth.operators.segments import rfm_segments
+
+    empty = spark.createDataFrame([], "user_id long, recency_days int, purchase_days long, revenue decimal(28,2)")
+    assert rfm_segments(empty).collect() == []
