@@ -100,11 +100,10 @@ def merge_lists(lists: DataFrame, degree: int) -> DataFrame:
             owner = np.repeat(ids, sizes)
             near = table.column("near").combine_chunks().flatten().to_numpy()
             score = table.column("score").combine_chunks().flatten().to_numpy()
-            order = np.lexsort((near, -score, owner))
+            order = np.lexsort((near, owner))
+            order = order[np.append(True, (np.diff(owner[order]) != 0) | (np.diff(near[order]) != 0))[:len(order)]]
+            order = order[np.lexsort((near[order], -score[order], owner[order]))]
             owner, near, score = owner[order], near[order], score[order]
-            # Lists of a pair agree in its score, so repeated pairs are adjacent.
-            first = np.append(True, (owner[1:] != owner[:-1]) | (near[1:] != near[:-1]))
-            owner, near, score = owner[first], near[first], score[first]
             starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, int)
             rank = np.arange(len(owner)) - np.repeat(starts, np.diff(np.append(starts, len(owner))))
             keep = rank < degree
@@ -136,7 +135,7 @@ def _block_lists(points: DataFrame, size: int, seed: int, degree: int, block: in
 
     def place(batches):
         for batch in batches:
-            sides = _matrix(batch.column("code")) @ planes
+            sides = _matrix(batch.column("code"))[:, :-1] @ planes
             cell = (sides[:, :-1] > 0) @ (2.0 ** np.arange(bits))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell + 0.5 + np.arctan(sides[:, -1]) / np.pi)],
                                              names=["id", "code", "place"])
@@ -154,7 +153,7 @@ def _block_lists(points: DataFrame, size: int, seed: int, degree: int, block: in
             yield from one(pa.Table.from_batches(held))
 
     def one(table):
-        ids, m = table.column("id").to_numpy(), _matrix(table.column("code"))
+        ids, m = table.column("id").to_numpy(), _matrix(table.column("code"))[:, :-1]
         scores = m @ m.T
         np.fill_diagonal(scores, -np.inf)
         best = _top(scores, degree)
@@ -175,7 +174,7 @@ def descend(graph: DataFrame, points: DataFrame, degree: int, proposals: int) ->
     met = out.union(back).distinct().join(known, "id")
 
     def compare(table):
-        ids, m = table.column("id").to_numpy(), _matrix(table.column("code"))
+        ids, m = table.column("id").to_numpy(), _matrix(table.column("code"))[:, :-1]
         scores = m @ m.T
         np.fill_diagonal(scores, -np.inf)
         best = _top(scores, proposals)
@@ -227,8 +226,7 @@ def walk(queries: DataFrame, graph: DataFrame, points: DataFrame, beam: int = BE
             for i, (others, packed_codes) in enumerate(zip(batch.column("others").to_pylist(),
                                                            batch.column("codes").to_pylist())):
                 m = np.frombuffer(packed_codes, np.float16).reshape(len(others), -1).astype(np.float32)
-                # The last component only served to build the graph.
-                yield _lists(queries[i:i + 1], np.array([others]), (m[:, :-1] @ codes[i, :-1])[None])
+                yield _lists(queries[i:i + 1], np.array([others]), (m[:, :-1] @ codes[i, :-1] * m[:, -1])[None])
 
     for _ in range(hops):
         ask = state.select("query", "code", F.explode("fresh").alias("id"))
@@ -264,9 +262,10 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_i
     def encode(batches):
         for batch in batches:
             values = batch.column("vector").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-            m = values.reshape(batch.num_rows, -1) / np.sqrt(largest)
-            # With this component all vectors are equally long, and a larger product means nearer.
-            m = np.column_stack([m, np.sqrt(np.maximum(0, 1 - (m * m).sum(axis=1)))]).astype(np.float16)
+            m = values.reshape(batch.num_rows, -1)
+            length = np.sqrt((m * m).sum(axis=1))
+            # The graph joins similar directions; the length, last, counts in searches.
+            m = np.column_stack([m / length[:, None], length / np.sqrt(largest)]).astype(np.float16)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([r.tobytes() for r in m], pa.binary())],
                                              names=["id", "code"])
 
@@ -274,7 +273,7 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_i
     asked = written(vectors.where(is_query).select(F.col("id").alias("query_id"), "hash", "vector")
                     .join(nodes.select("hash", "vector", F.col("id").alias("query")), ["hash", "vector"])
                     .select("query_id", "query"), "vector-queries")
-    graph = build_graph(points, count, (size or 0) + 1)
+    graph = build_graph(points, count, size or 0)
     found = walk(asked.select(F.col("query").alias("id")), graph, points)
     exact = F.aggregate(F.zip_with("vector", "other", lambda a, b: a.cast("double") * b.cast("double")),
                         F.lit(0.0), lambda a, x: a + x)
