@@ -9,13 +9,16 @@ Decoding concatenates the bytes of the tokens.
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareworth.llm.common import text_slices
-from fareworth.llm.words import SPLIT_PATTERN, rank_encoder, rank_tokens
+from fareworth.llm.words import SPLIT_PATTERN, rank_encoder, token_bytes
 from fareworth.session import ship_package
 
 CHUNK_CHARS = 50_000
@@ -121,17 +124,15 @@ def _pieces(rows: DataFrame, chunk: int, overlap: int) -> DataFrame:
 def decode_tokens(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """Add ``decoded``, the bytes that the ids in ``token_ids`` stand for; null ids give no bytes."""
     ship_package(encoded.sparkSession)
-    columns = [c for c in encoded.columns if c != "decoded"]
+    encoded = encoded.select(*(c for c in encoded.columns if c != "decoded"))
 
     def decode(batches):
-        tokens = {i: token for token, i in rank_tokens(ranks).items()}
+        tokens = token_bytes(ranks)
         for batch in batches:
-            texts = [b"".join([tokens[i] for i in ids]) if ids else b""
-                     for ids in _lists(batch.column("token_ids"))]
+            texts = [b"".join([tokens[i] for i in ids]) for ids in _lists(batch.column("token_ids"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              names=[*batch.schema.names, "decoded"])
 
-    encoded = encoded.select(*columns)
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))
 
 
@@ -142,23 +143,23 @@ def _lists(column: pa.Array):
 
 
 def token_digests(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """Per document the number of tokens and digests of its ids and of its decoded bytes.
+    """Per document the number of tokens and digests of its ids and of the bytes decoded from them.
 
     ``ids_sha256`` is taken of the ids as little-endian unsigned 32-bit integers.
+    The decoded bytes are digested where they arise and aren't handed on.
     """
-    decoded = decode_tokens(encoded.select("doc_id", "token_ids"), ranks)
+    ship_package(encoded.sparkSession)
 
     def digest(batches):
-        import hashlib
-
+        tokens = token_bytes(ranks)
         for batch in batches:
-            values = batch.column("token_ids").values.to_numpy(zero_copy_only=False).astype("<u4")
-            offsets = batch.column("token_ids").offsets.to_pylist()
-            digests = [hashlib.sha256(values[a:b]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([b - a for a, b in zip(offsets[:-1], offsets[1:])], pa.int64()),
-                 pa.array(digests), pa.array([hashlib.sha256(x).hexdigest() for x in
-                                              batch.column("decoded").to_pylist()])],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return decoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+            rows = []
+            for ids in _lists(batch.column("token_ids")):
+                decoded = b"".join([tokens[i] for i in ids])
+                rows.append((len(ids), hashlib.sha256(np.array(ids, "<u4")).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+            columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.string(), pa.string()))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns],
+                                             names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return (encoded.select(F.col("doc_id").cast("long").alias("doc_id"), "token_ids")
+            .mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))

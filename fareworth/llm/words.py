@@ -29,7 +29,8 @@ _TANGLED = f"{_WHITE} (?:{_WHITE}|$)"
 # Words that white space joins to their neighbours, or that have no letters at all.
 _ALONE = f"^$|^{_WHITE}|{_WHITE}$"
 
-MAX_WORDS = 1_500_000
+# Remembered words take some hundred bytes each in every Python worker.
+MAX_WORDS = 200_000
 JOINED_WORDS = 20_000
 
 
@@ -119,6 +120,12 @@ def rank_tokens(ranks: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
 
 
+@functools.lru_cache(maxsize=1)
+def token_bytes(ranks: bytes) -> dict[int, bytes]:
+    """The bytes of every token id of a rank file."""
+    return {i: token for token, i in rank_tokens(ranks).items()}
+
+
 @functools.lru_cache(maxsize=1)
 def rank_encoder(ranks: bytes) -> WordEncoder:
     """An encoder by the ranks of a vocabulary, given as the content of its file.
