@@ -3,9 +3,9 @@
 MLlib has no neural regressor, so this one is small and explicit: a
 multilayer perceptron with ReLU hidden layers and a linear output, trained on
 standardised features and label with squared error and Adam. Each Spark job
-broadcasts the current weights; every partition runs a few epochs of
-mini-batch steps over its own rows and returns its weights and row count; the
-driver averages them. Only weights cross between driver and executors.
+sends out the current weights; every partition streams its rows in Arrow
+batches, runs a few epochs of mini-batch steps over each, and returns its
+weights and row count. Spark averages them, so the driver gets one set only.
 
 Network shapes are compared on a validation share of the training users; the
 best is trained for the full number of epochs. Saved models are one-row
@@ -15,10 +15,12 @@ load back exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,38 +105,40 @@ def _unflatten(flat, shapes):
 
 
 def _train_partition(flat0, shapes, epochs, seed, x_mean, x_std, y_mean, y_std, n_feat):
+    """Adam steps over the rows of a partition, one Arrow batch in memory at a time.
+
+    Yields a row per weight: its position, its value times the rows seen, and the rows seen.
+    """
     def run(batches):
-        xs, ys = [], []
-        for b in batches:
-            if b.num_rows:
-                cols = [b.column(f"x{i}").to_numpy(zero_copy_only=False) for i in range(n_feat)]
-                xs.append(np.nan_to_num(np.column_stack(cols).astype(np.float64)))
-                ys.append(b.column("y").to_numpy(zero_copy_only=False).astype(np.float64))
-        if not xs:
-            return
-        x = (np.concatenate(xs) - x_mean) / x_std
-        y = (np.concatenate(ys) - y_mean) / y_std
         w = _unflatten(np.array(flat0, dtype=np.float64), shapes)
         m = [np.zeros_like(a) for a in w]
         v = [np.zeros_like(a) for a in w]
-        rng = np.random.default_rng(seed + len(y))
-        step = 0
-        for _ in range(epochs):
-            order = rng.permutation(len(y))
-            for s in range(0, len(y), BATCH):
-                idx = order[s:s + BATCH]
-                g = gradients(w, x[idx], y[idx])
-                step += 1
-                for k in range(len(w)):
-                    m[k] = 0.9 * m[k] + 0.1 * g[k]
-                    v[k] = 0.999 * v[k] + 0.001 * g[k] ** 2
-                    mh = m[k] / (1 - 0.9 ** step)
-                    vh = v[k] / (1 - 0.999 ** step)
-                    w[k] = w[k] - LEARNING_RATE * mh / (np.sqrt(vh) + 1e-8)
-        flat = np.concatenate([a.ravel() for a in w])
-        yield pa.RecordBatch.from_pydict(
-            {"w": [flat.tolist()], "n": [float(len(y))]},
-            schema=pa.schema([("w", pa.list_(pa.float64())), ("n", pa.float64())]))
+        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        step = rows = 0
+        for b in batches:
+            if not b.num_rows:
+                continue
+            cols = [b.column(f"x{i}").to_numpy(zero_copy_only=False) for i in range(n_feat)]
+            x = (np.nan_to_num(np.column_stack(cols).astype(np.float64)) - x_mean) / x_std
+            y = (b.column("y").to_numpy(zero_copy_only=False).astype(np.float64) - y_mean) / y_std
+            rows += len(y)
+            for _ in range(epochs):
+                order = rng.permutation(len(y))
+                for s in range(0, len(y), BATCH):
+                    idx = order[s:s + BATCH]
+                    g = gradients(w, x[idx], y[idx])
+                    step += 1
+                    for k in range(len(w)):
+                        m[k] = 0.9 * m[k] + 0.1 * g[k]
+                        v[k] = 0.999 * v[k] + 0.001 * g[k] ** 2
+                        mh = m[k] / (1 - 0.9 ** step)
+                        vh = v[k] / (1 - 0.999 ** step)
+                        w[k] = w[k] - LEARNING_RATE * mh / (np.sqrt(vh) + 1e-8)
+        if rows:
+            flat = np.concatenate([a.ravel() for a in w])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat * rows),
+                 pa.array(np.full(len(flat), float(rows)))], names=["pos", "w", "n"])
     return run
 
 
@@ -163,12 +167,14 @@ def fit_mlp(train: DataFrame, shape: tuple, epochs: int = EPOCHS, n_feat: int =
     rnd = 0
     while done < epochs:
         local = min(EPOCHS_PER_ROUND, epochs - done)
+        # Spark averages the weights: the driver gets one number for each, however many partitions.
         rows = design.mapInArrow(
             _train_partition(flat.tolist(), shapes, local, seed + rnd, x_mean, x_std, y_mean,
                              y_std, n_feat),
-            "w array<double>, n double").collect()
-        total = sum(r["n"] for r in rows)
-        flat = sum(np.asarray(r["w"]) * r["n"] for r in rows) / total
+            "pos int, w double, n double").groupBy("pos").agg(
+                (F.sum("w") / F.sum("n")).alias("w")).collect()
+        for r in rows:
+            flat[r["pos"]] = r["w"]
         done += local
         rnd += 1
     design.unpersist()
@@ -192,13 +198,13 @@ def select_and_fit(train: DataFrame, valid: DataFrame, shapes=DEFAULT_SHAPES,
 
 
 def save(model: MLP, spark: SparkSession, path: str) -> None:
-    """Write the network as a one-row Parquet table."""
+    """Write the network as a one-row Parquet table to a new folder."""
     row = {"shape": list(model.shape), "layer_shapes": [list(s) for s in model.shapes()],
            "weights": model.flat().tolist(), "x_mean": model.x_mean.tolist(),
            "x_std": model.x_std.tolist(), "y_mean": model.y_mean, "y_std": model.y_std}
     schema = ("shape array<int>, layer_shapes array<array<int>>, weights array<double>, "
               "x_mean array<double>, x_std array<double>, y_mean double, y_std double")
-    spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([row], schema).coalesce(1).write.parquet(path)
 
 
 def load(spark: SparkSession, path: str) -> MLP:
@@ -211,17 +217,29 @@ def load(spark: SparkSession, path: str) -> MLP:
 
 def score(df: DataFrame, model: MLP, features: str = "features", n_feat: int = 6) -> DataFrame:
     """Add ``prediction``; the network is built once per Python worker and applied to batches."""
-    ship_package(df.sparkSession)
     payload = (model.shape, [w.tolist() for w in model.weights], model.x_mean.tolist(),
                model.x_std.tolist(), model.y_mean, model.y_std)
 
-    def make_predict_fn():
+    def build():
         shape, ws, xm, xs, ym, ys = payload
-        net = MLP(shape, [np.asarray(w) for w in ws], np.asarray(xm), np.asarray(xs), ym, ys)
+        return MLP(shape, [np.asarray(w) for w in ws], np.asarray(xm), np.asarray(xs), ym, ys).predict
+
+    return score_loaded(df, build, features, n_feat)
 
-        def predict(x: np.ndarray) -> np.ndarray:
-            return net.predict(x.astype(np.float64))
-        return predict
+
+def score_loaded(df: DataFrame, load_model: Callable[[], Callable[[np.ndarray], np.ndarray]],
+                 features: str = "features", n_feat: int = 6) -> DataFrame:
+    """Add ``prediction`` by a model of any library.
+
+    ``load_model`` runs once per Python worker and returns a function from an
+    array with a row of features per customer to their predictions. Null
+    features are 0.
+    """
+    ship_package(df.sparkSession)
+
+    def make_predict_fn():
+        predict = load_model()
+        return lambda x: predict(x.astype(np.float64))
 
     udf = predict_batch_udf(make_predict_fn, return_type=T.DoubleType(), batch_size=4096,
                             input_tensor_shapes=[[n_feat]])
@@ -229,4 +247,4 @@ def score(df: DataFrame, model: MLP, features: str = "features", n_feat: int = 6
     return df.withColumn("prediction", udf(filled))
 
 
-__all__ = ["MLP", "fit_mlp", "load", "save", "score", "select_and_fit", "validation_mse"]
+__all__ = ["MLP", "fit_mlp", "load", "save", "score", "score_loaded", "select_and_fit", "validation_mse"]

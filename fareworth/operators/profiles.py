@@ -29,7 +29,7 @@ from fareworth.functions.dates import (
 )
 from fareworth.functions.names import name_score
 from fareworth.operators.transactions import attempts, confirmed_transactions
-from fareworth.session import broadcast_if_small, materialize
+from fareworth.session import materialize
 
 RECORD_KEY = ["user_id", "name", "age", "gender", "food_choice", "berth_choice", "opted_berth",
               "opted_ss_concession", "bedroll_choice"]
@@ -188,7 +188,7 @@ def home_city(bookings: DataFrame, stations: DataFrame, cities: DataFrame) -> Da
     a side's set, so a common set holding only an unknown, or more than one
     member, gives null.
     """
-    lookup = broadcast_if_small(station_cities(stations, cities).select("code", "city"))
+    lookup = station_cities(stations, cities).select("code", "city")
     modes = modal_stations(bookings).join(lookup, "code", "left").select("user_id", "side", "city")
     # A city is common when it is seen on both sides; grouping treats unknown (null) cities
     # as one member, as a set intersection would.

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareworth.session import broadcast_if_small, materialize
+from fareworth.session import materialize
 
 QUARTILES = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
 
@@ -39,7 +39,7 @@ def cumulative_counts(counts: DataFrame, by: list[str], value: str = "v",
         *by, "part",
         F.coalesce(F.sum("part_total").over(earlier), F.lit(0)).alias("offset"),
         F.sum("part_total").over(Window.partitionBy(*by)).alias("total"))
-    joined = running.join(broadcast_if_small(offsets), [*by, "part"], "inner")
+    joined = running.join(offsets, [*by, "part"], "inner")
     return joined.select(*by, value, count, (F.col("local_cum") + F.col("offset")).alias("cum"),
                          "total")
 

@@ -17,12 +17,12 @@ from fareworth.session import materialize, shared_path
 def ingest_bookings(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Booking rows read with the declared schema, one per id; rows without a user quarantined.
 
-    The quarantined rows are written with their reason. The counts of rows
+    The quarantined rows are written with their reason to a new folder. The counts of rows
     read, repeated and quarantined are added to a folder beside them.
     """
     result = ingest(spark, table_path(data_dir, "bookings"))
     target = quarantine_dir or shared_path(spark, "bookings_quarantine")
-    result.quarantine.write.mode("overwrite").parquet(target)
+    result.quarantine.write.parquet(target)
     counts = spark.createDataFrame([(result.read, result.repeated, result.quarantined)],
                                    "read bigint, repeated bigint, quarantined bigint")
     counts.write.mode("append").parquet(f"{target.rstrip('/')}_counts")
@@ -66,7 +66,7 @@ def profile_batch_export(spark: SparkSession, data_dir: str, out_dir: str | None
                          batches: int = 4, resume: bool = False) -> DataFrame:
     """Write the account-holder profile in batches to a folder; rows per batch.
 
-    The folder is replaced by an empty headed table first, then each batch of
+    The new folder starts with an empty headed table, then each batch of
     accounts is added in its own sub-folder, so a restart never repeats rows.
     """
     target = out_dir or shared_path(spark, "user_profile")

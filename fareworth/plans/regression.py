@@ -1,11 +1,14 @@
 """Supervised CLV jobs: split, features, scalers, MLlib regressors, search, neural net.
 
 All train on customers whose split hash puts them in training and score the
-rest. Models are saved under the shared folder and loaded back for scoring.
+rest. Models are saved to a new folder, ``model_dir`` or one under the shared
+folder, and loaded back for scoring; an existing folder is never replaced.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,7 +102,7 @@ def supervised_clv_stacked(spark: SparkSession, data_dir: str, model_dir: str |
     table = _labelled(features_table(spark, data_dir))
     train, test = table.where(F.col("is_train")), table.where(~F.col("is_train"))
     path = model_dir or shared_path(spark, "stacked_clv_model")
-    reg.stacked_pipeline().fit(train.drop(reg.LABEL)).write().overwrite().save(path)
+    reg.stacked_pipeline().fit(train.drop(reg.LABEL)).write().save(path)
     scored = PipelineModel.load(path).transform(test.drop(reg.LABEL))
     m = metrics_of(scored, "label", "prediction")
     n_train = train.count()
@@ -114,7 +117,7 @@ def search_clv_models(spark: SparkSession, data_dir: str, model_dir: str | None
     train = table.where(F.col("is_train"))
     result = reg.search_pipelines(train)
     path = model_dir or shared_path(spark, "searched_clv_model")
-    result.model.write().overwrite().save(path)
+    result.model.write().save(path)
     best = result.best.describe()
     rows = [(i, desc, err, imp, desc == best, path) for i, desc, err, imp in result.rounds]
     return spark.createDataFrame(rows, "round int, candidate string, cv_mse double, "
@@ -164,7 +167,7 @@ def auto_clv_regressor(spark: SparkSession, data_dir: str, model_dir: str | None
     test = labelled.where(~F.col("is_train")).drop(target)
     model, _ = reg.auto_regressor(train, features)
     path = model_dir or shared_path(spark, "auto_clv_model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return PipelineModel.load(path).transform(test).select(key, "label", "prediction")
 
 
@@ -173,7 +176,7 @@ def score_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None
     model, test = _fit_boosted(spark, data_dir)
     before = _score_test(model, test).select(KEY, F.col("prediction").alias("before"))
     path = model_dir or shared_path(spark, "boosted_clv_model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     from pyspark.ml.regression import GBTRegressionModel
     after = _score_test(GBTRegressionModel.load(path), test)
     drift = after.join(before, KEY).agg(
@@ -183,15 +186,19 @@ def score_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None
     return after
 
 
-def score_external_model(spark: SparkSession, data_dir: str, model_dir: str | None = None
-                         ) -> DataFrame:
-    """Score test customers' six features with a network saved by another job.
+def score_external_model(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                         load_model: Callable[[], Callable] | None = None) -> DataFrame:
+    """Score test customers' six features with a model trained elsewhere.
 
-    Without ``model_dir`` a network is trained and saved first, standing in
-    for the outside training run; scoring only reads the saved weights.
+    ``load_model`` runs once per Python worker and returns the predicting
+    function of a model of any library (see ``neural.score_loaded``). Without
+    it, the network saved in ``model_dir`` is used; without that too, one is
+    trained and saved first.
     """
-    path = model_dir or train_neural(spark, data_dir)
     _, _, test = _assembled_split(spark, data_dir)
+    if load_model is not None:
+        return neural.score_loaded(test, load_model).select(KEY, "prediction")
+    path = model_dir or train_neural(spark, data_dir)
     return neural.score(test, neural.load(spark, path)).select(KEY, "prediction")
 
 

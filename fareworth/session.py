@@ -1,4 +1,4 @@
-"""Session settings, shared folders and size-checked broadcasts.
+"""Session settings, shared folders and the package on executors.
 
 Jobs never pick a machine-local folder: anything that must outlive a task
 (checkpoints, exports, saved models) goes under the shared folder the cluster
@@ -11,9 +11,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from fareworth import settings
 
 # Settings the jobs are written for. Adaptive execution re-plans joins and
 # splits skewed partitions (one travel-agent account holds a tenth of all
@@ -69,17 +66,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = settings.BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup table for broadcast only after checking its row count.
-
-    Beyond the limit the table is returned unmarked and the planner falls back
-    to a shuffled join.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 _SHIPPED: set[str] = set()
 
 

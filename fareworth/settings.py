@@ -38,6 +38,3 @@ RISK_BOUNDS = [(0.5, 1), (0.4, 2), (0.3, 3), (0.2, 4), (0.1, 5)]
 
 # Length of a year in days used for ages (the Gregorian mean year).
 DAYS_PER_YEAR = 365.2425
-
-# Largest number of rows a lookup table may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000

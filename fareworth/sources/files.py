@@ -16,14 +16,14 @@ CORRUPT = "_corrupt_record"
 
 
 def write_customer_table(df: DataFrame, path: str, key: str = "user_id") -> int:
-    """Write a per-customer table as CSV with a header line, replacing earlier output.
+    """Write a per-customer table as CSV with a header line to a new folder.
 
     Rows are range-partitioned by the key, so each file holds a sorted slice
     of customers. Returns the number of rows written.
     """
     df = df.repartitionByRange(key) if key in df.columns else df
     written = Observation()
-    (df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("header", True)
+    (df.observe(written, F.count(F.lit(1)).alias("rows")).write.option("header", True)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
     return int(written.get["rows"])
 
@@ -52,38 +52,37 @@ def read_and_check(spark: SparkSession, path: str, schema: T.StructType) -> tupl
     return good, ReadCheck(int(counts["rows"]), int(counts["bad"]))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def _any_file(spark: SparkSession, pattern: str) -> bool:
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return bool(fs.globStatus(hpath))
 
 
 def batched_export(df: DataFrame, path: str, key: str = "user_id", batches: int = 4,
                    resume: bool = False) -> list[tuple[int, int]]:
     """Write a table to a folder in batches of keys, restartable without repeated rows.
 
-    A fresh run first replaces the folder with an empty headed table, then
-    adds batch i (keys whose hash falls in bucket i) as ``batch=i``. Each batch
-    overwrites only its own sub-folder, so a batch that is written again after
-    a failure replaces its earlier attempt instead of adding to it; with
-    ``resume`` batches already committed are skipped. ``df`` should be
-    materialized, as each batch reads it once. Returns (batch, rows) pairs.
+    A fresh run starts a new folder with an empty headed table, then adds
+    batch i (keys whose hash falls in bucket i) as ``batch=i``. With ``resume``
+    batches already committed are skipped and the others written. Nothing is
+    ever replaced: a batch that stopped while its files were being committed
+    is an error, and its sub-folder has to be removed by hand. ``df`` should
+    be materialized, as each batch reads it once. Returns (batch, rows) pairs.
     """
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(batches)).cast("int")
     opts = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
     if not resume:
-        df.limit(0).write.mode("overwrite").options(**opts).csv(path)
+        df.limit(0).write.options(**opts).csv(path)
     sizes = {r["b"]: r["n"] for r in df.groupBy(bucket.alias("b")).count()
              .withColumnRenamed("count", "n").collect()}
     out = []
     for b in range(batches):
         target = f"{path.rstrip('/')}/batch={b}"
-        if not (resume and _path_exists(spark_of(df), f"{target}/_SUCCESS")):
-            df.where(bucket == b).write.mode("overwrite").options(**opts).csv(target)
+        if not (resume and _any_file(df.sparkSession, f"{target}/_SUCCESS")):
+            if _any_file(df.sparkSession, f"{target}/part-*"):
+                raise FileExistsError(f"{target} holds an incomplete batch; remove it to resume")
+            # An attempt that committed nothing may have left its empty folder.
+            df.where(bucket == b).write.mode("append").options(**opts).csv(target)
         out.append((b, int(sizes.get(b, 0))))
     return out
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fareworth.plans import exports, reference_sql
@@ -16,7 +17,7 @@ from tests.compare import assert_same_rows
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_ingest_matches_reference(spark, duck, request, which):
     data_dir = request.getfixturevalue(which)
-    got = exports.ingest_bookings(spark, data_dir, tempfile.mkdtemp(prefix="quarantine-"))
+    got = exports.ingest_bookings(spark, data_dir, tempfile.mkdtemp(prefix="quarantine-") + "/rows")
     assert_same_rows(got, duck(data_dir), reference_sql("ingest_bookings"))
 
 
@@ -55,3 +56,14 @@ def test_batched_export_is_restartable(spark):
     assert sum(n for _, n in first) == 100 and first == again
     back = spark.read.option("header", True).csv(path)
     assert back.count() == 100 and back.select("user_id").distinct().count() == 100
+    with pytest.raises(AnalysisException):
+        batched_export(df, path, "user_id", 3)
+
+
+def test_batched_export_resumes_after_an_interruption(spark):
+    df = spark.range(100).select(F.col("id").alias("user_id")).cache()
+    path = os.path.join(tempfile.mkdtemp(prefix="batches-"), "out")
+    df.limit(0).write.option("header", True).csv(path)
+    os.makedirs(f"{path}/batch=1/_temporary")  # as left by an attempt that committed nothing
+    batched_export(df, path, "user_id", 3, resume=True)
+    assert spark.read.option("header", True).csv(path).count() == 100

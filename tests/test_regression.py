@@ -112,6 +112,16 @@ def test_neural_fit_save_load(spark, sf01, tmp_path):
     _beats_mean(spark, sf01, neural.score(test, model).select("user_id", "label", "prediction"))
 
 
+def test_scores_with_a_model_of_another_library(spark, sf001):
+    def load_model():
+        weights = np.arange(1.0, 7.0)  # made up for the test
+        return lambda x: x @ weights
+
+    got = regression.score_external_model(spark, sf001, load_model=load_model).toPandas().set_index("user_id")
+    want = regression.assemble_features(spark, sf001).toPandas().set_index("user_id").features.loc[got.index]
+    assert len(got) and np.allclose(got.prediction, np.nan_to_num(np.array(want.tolist(), float)) @ np.arange(1.0, 7.0))
+
+
 def test_saved_model_scores_the_same(spark, sf001, tmp_path):
     preds = regression.score_saved_model(spark, sf001, str(tmp_path / "gbt"))
     assert preds.count() == regression.features_table(spark, sf001).where("not is_train").count()
