@@ -10,38 +10,15 @@ from fareworth.functions.bands import segment_label
 from fareworth.operators import kmeans1d
 from fareworth.session import materialize
 
-# measure name, RFM column, cluster column, whether a larger mean gets a lower rank
+# RFM column, cluster column, whether a larger mean gets a lower rank
 MEASURES = (
-    ("recency", "recency_days", "recency_cluster", True),
-    ("frequency", "purchase_days", "frequency_cluster", False),
-    ("revenue", "revenue", "revenue_cluster", False),
+    ("recency_days", "recency_cluster", True),
+    ("purchase_days", "frequency_cluster", False),
+    ("revenue", "revenue_cluster", False),
 )
 
 
-def measure_histogram(rfm_df: DataFrame) -> DataFrame:
-    """(measure, value, n): distinct values of the three RFM measures and their user counts."""
-    stacked = rfm_df.select(F.inline(F.array(*[
-        F.struct(F.lit(name).alias("measure"), F.col(col).cast("double").alias("value"))
-        for name, col, _, _ in MEASURES
-    ])))
-    return stacked.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n"))
-
-
-def fit_rfm_clusters(rfm_df: DataFrame, k: int = settings.RFM_CLUSTERS,
-                     max_distinct: int = kmeans1d.DEFAULT_MAX_DISTINCT
-                     ) -> dict[str, kmeans1d.Clustering]:
-    """Optimal k-means clusterings of recency, frequency and revenue."""
-    fits = kmeans1d.fit_histograms(measure_histogram(rfm_df), k, max_distinct)
-    for name, col, _, _ in MEASURES:
-        if name not in fits:  # no customers
-            fits[name] = kmeans1d.Clustering([], 0.0, True)
-        elif fits[name] is None:
-            fits[name] = kmeans1d.fit_large(rfm_df.where(F.col(col).isNotNull()), col, k)
-    return fits
-
-
-def rfm_segments(rfm_df: DataFrame, k: int = settings.RFM_CLUSTERS,
-                 max_distinct: int = kmeans1d.DEFAULT_MAX_DISTINCT) -> DataFrame:
+def rfm_segments(rfm_df: DataFrame, k: int = settings.RFM_CLUSTERS) -> DataFrame:
     """Cluster ranks 0 to k-1 of each RFM measure, their sum as score, and a value segment.
 
     Recency ranks run from the largest mean (0) to the smallest; frequency and
@@ -51,10 +28,11 @@ def rfm_segments(rfm_df: DataFrame, k: int = settings.RFM_CLUSTERS,
     base = materialize(rfm_df.select(
         "user_id", "recency_days", "purchase_days",
         F.col("revenue").cast("double").alias("revenue")))
-    fits = fit_rfm_clusters(base, k, max_distinct)
+    values = base.select(*(F.col(col).cast("double").alias(col) for col, _, _ in MEASURES))
+    fits = kmeans1d.fit(values, values.columns, k)
     cols = []
-    for name, col, out, descending in MEASURES:
-        fit = fits[name]
+    for col, out, descending in MEASURES:
+        fit = fits[col]
         idx = kmeans1d.assign(F.col(col).cast("double"), fit.uppers)
         rank = (F.lit(fit.k - 1) - idx) if descending else idx
         cols.append(rank.cast("int").alias(out))

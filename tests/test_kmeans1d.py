@@ -3,9 +3,10 @@
 import itertools
 
 import numpy as np
+import pytest
 from hypothesis import given, settings, strategies as st
 
-from fareworth.operators.kmeans1d import optimal_partition
+from fareworth.operators.kmeans1d import assign, fit, optimal_partition
 
 
 def brute_force(x, w, k):
@@ -31,34 +32,34 @@ def brute_force(x, w, k):
 def test_dp_reaches_brute_force_optimum(pairs, k):
     x = [p[0] for p in pairs]
     w = [p[1] for p in pairs]
-    ends, sse, xs = optimal_partition(np.array(x, float), np.array(w, float), k)
-    assert len(ends) == min(k, len(x))
-    assert ends[-1] == len(x)
-    assert sse <= brute_force(x, w, k) + 1e-6 * (1 + abs(sse))
+    got = optimal_partition(np.array(x, float), np.array(w, float), k)
+    assert got.k == min(k, len(x))
+    assert got.uppers[-1] == max(x)
+    assert abs(got.sse - brute_force(x, w, k)) <= 1e-6 * (1 + got.sse)
 
 
 def test_large_input_is_monotone_and_fast():
     rng = np.random.default_rng(0)
     x = np.unique(rng.gamma(2.0, 300.0, 200_000).round(2))
     w = rng.integers(1, 5, x.size).astype(float)
-    ends, sse, xs = optimal_partition(x, w, 5)
-    assert ends == sorted(ends) and len(set(ends)) == 5
-    assert sse > 0
+    got = optimal_partition(x, w, 5)
+    assert got.uppers == sorted(got.uppers) and len(set(got.uppers)) == 5
+    assert got.sse > 0
 
 
-def test_binned_fallback_is_close_to_the_exact_split(spark):
-    """Beyond the distinct-value bound, binning plus Lloyd steps stays near the optimum."""
-    from fareworth.operators.kmeans1d import assign, fit_large
-
+@pytest.mark.parametrize("bins", [512, 1 << 15])
+def test_bins_lead_to_the_exact_split(spark, bins):
+    """Skewed values with far outliers, few values, one value and none, against the split of all distinct values."""
     rng = np.random.default_rng(3)
-    values = np.concatenate([rng.normal(10, 2, 1500), rng.normal(60, 5, 800),
-                             rng.lognormal(5, 0.4, 300), [0.0] * 50]).round(3)
-    df = spark.createDataFrame([(float(v),) for v in values], "v double")
-    got = fit_large(df, "v", 5, bins=64)
-    assert got.k == 5 and not got.exact
-    assert got.uppers == sorted(got.uppers) and got.uppers[-1] == values.max()
-    x, w = np.unique(values, return_counts=True)
-    _, best, _ = optimal_partition(x, w.astype(float), 5)
-    assert got.sse <= best * 1.05 + 1e-9
-    labels = [r["c"] for r in df.select(assign(df["v"], got.uppers).alias("c")).collect()]
-    assert set(labels) == set(range(5))
+    skewed = np.concatenate([rng.lognormal(5, 1.5, 3000), rng.normal(60, 5, 800), [0.0] * 50, [-40.0, 9e6]]).round(2)
+    rows = [(float(v), float((i % 7) ** 2), 3.0, float(i % 3) if i % 2 else None, None) for i, v in enumerate(skewed)]
+    df = spark.createDataFrame(rows, "skewed double, few double, one double, holes double, none double").repartition(3)
+    got = fit(df, df.columns, 5, bins)
+    for at, name in enumerate(df.columns[:4]):
+        x, w = np.unique([r[at] for r in rows if r[at] is not None], return_counts=True)
+        want = optimal_partition(x, w, 5)
+        assert got[name].uppers == want.uppers, name
+        assert abs(got[name].sse - want.sse) <= 1e-6 * (1 + want.sse), name
+    assert got["none"].uppers == []
+    labels = {r["c"] for r in df.select(assign(df["skewed"], got["skewed"].uppers).alias("c")).collect()}
+    assert labels == set(range(5))
