@@ -2,7 +2,7 @@
 
 The graph is built by NN-descent: rows start with neighbours from random
 blocks, and are then compared with the neighbours of their neighbours, which
-Spark joins bring together, for several rounds. A query walks the graph
+Spark joins bring together, until a round finds hardly any new one. A query walks the graph
 greedily: the nodes nearest to it so far are expanded until none is new.
 Equal vectors are one node, so a very common vector costs no more than others.
 """
@@ -22,10 +22,10 @@ from fareworth.session import ship_package
 DEGREE = 24
 START_ROUNDS = 6
 BLOCK_ROWS = 2048
-DESCENT_ROUNDS = 2
-# Nearest nodes that a query keeps and expands, and how often it does so.
+# The graph is settled when a round replaces a smaller share of all neighbours.
+SETTLED = 0.01
+# Nearest nodes that a query keeps and expands.
 BEAM = 160
-HOPS = 3
 # Proposals that one comparison makes to a node.
 PROPOSALS = 8
 
@@ -189,6 +189,13 @@ def descend(graph: DataFrame, points: DataFrame, degree: int, proposals: int) ->
     return merge_lists(graph.unionByName(_grouped(met, "center", compare, LISTS)), degree)
 
 
+def replaced_share(before: DataFrame, after: DataFrame) -> float:
+    """Share of all neighbours in ``after`` that the same node didn't have in ``before``."""
+    new = F.size(F.array_except("near", F.coalesce("old", F.array().cast("array<long>"))))
+    return (after.join(before.select("id", F.col("near").alias("old")), "id", "left")
+            .agg(F.sum(new) / F.sum(F.size("near"))).first()[0] or 0.0)
+
+
 def build_graph(points: DataFrame, rows: int, size: int, degree: int = DEGREE, seed: int = 0) -> DataFrame:
     """The neighbour graph of ``points`` (id, code): id, near and score, best first."""
     bits = max(0, round(np.log2(max(1, rows / BLOCK_ROWS))))
@@ -196,15 +203,18 @@ def build_graph(points: DataFrame, rows: int, size: int, degree: int = DEGREE, s
     for i in range(1, START_ROUNDS if bits else 1):
         starts = starts.unionByName(_block_lists(points, size, seed + i, degree, BLOCK_ROWS, bits))
     graph = written(merge_lists(starts, degree), "neighbour-graph")
-    for _ in range(DESCENT_ROUNDS if bits else 0):
-        graph = written(descend(graph, points, degree, PROPOSALS), "neighbour-graph")
+    changed = 1.0 if bits else 0.0
+    while changed > SETTLED:
+        before, graph = graph, written(descend(graph, points, degree, PROPOSALS), "neighbour-graph")
+        changed = replaced_share(before, graph)
     return graph
 
 
-def walk(queries: DataFrame, graph: DataFrame, points: DataFrame, beam: int = BEAM, hops: int = HOPS) -> DataFrame:
+def walk(queries: DataFrame, graph: DataFrame, points: DataFrame, beam: int = BEAM) -> DataFrame:
     """Greedy search from each query's own node: query (a node), near, best first.
 
-    Every hop expands those of the ``beam`` nearest nodes that are new.
+    Every hop expands those of the ``beam`` nearest nodes that are new. A query
+    is finished when it has none.
     """
     edges = graph.select("id", F.posexplode("near").alias("at", "other"))
     codes = points.select(F.col("id").alias("other"), F.col("code").alias("other_code"))
@@ -228,7 +238,8 @@ def walk(queries: DataFrame, graph: DataFrame, points: DataFrame, beam: int = BE
                 m = np.frombuffer(packed_codes, np.float16).reshape(len(others), -1).astype(np.float32)
                 yield _lists(queries[i:i + 1], np.array([others]), (m[:, :-1] @ codes[i, :-1] * m[:, -1])[None])
 
-    for _ in range(hops):
+    finished = state.where(F.size("fresh") == 0).select("query", "near")
+    while not (state := state.where(F.size("fresh") > 0)).isEmpty():
         ask = state.select("query", "code", F.explode("fresh").alias("id"))
         seen = ask.join(packed, "id").select("query", "code", "others", "codes").mapInArrow(look, LISTS)
         old = state.select(F.col("query").alias("id"), "near", "score")
@@ -237,7 +248,8 @@ def walk(queries: DataFrame, graph: DataFrame, points: DataFrame, beam: int = BE
             state.select("query", "code", "done").join(best, "query")
             .withColumn("fresh", F.array_except("near", "done"))
             .withColumn("done", F.concat("done", "fresh")), "walk")
-    return state.select("query", "near")
+        finished = finished.unionByName(state.where(F.size("fresh") == 0).select("query", "near"))
+    return finished
 
 
 def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",

@@ -151,3 +151,15 @@ def test_neighbours_reach_most_of_brute_force(spark, monkeypatch):
     few = {r["query_id"] for r in neighbours.nearest(table.where("vec_id in (0, 3)"), F.col("id") % 20 == 0).collect()}
     assert few == {0}
     assert neighbours.nearest(table.limit(0), F.col("id") % 20 == 0).count() == 0
+
+
+def test_search_goes_on_until_no_node_is_new(spark):
+    # On a ring, each step of the search gets only a little further.
+    n = 400
+    angle = 2 * np.pi * np.arange(n) / n
+    ring = np.column_stack([np.cos(angle), np.sin(angle)]).astype(np.float16)
+    points = spark.createDataFrame([(i, bytearray(np.append(v, np.float16(1)).tobytes())) for i, v in enumerate(ring)],
+                                   "id long, code binary")
+    graph = spark.createDataFrame([(i, [(i - 1) % n, (i + 1) % n], [1.0, 1.0]) for i in range(n)], neighbours.LISTS)
+    found = neighbours.walk(points.where("id = 200").select("id"), graph, points, beam=15).collect()
+    assert len(found) == 1 and set(found[0]["near"]) == set(range(193, 208))
