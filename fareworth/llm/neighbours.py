@@ -129,8 +129,12 @@ def _packs(groups: Iterator[pa.Table], rows: int = 20_000) -> Iterator[pa.Table]
         yield pa.concat_tables(held)
 
 
-def _block_lists(points: DataFrame, size: int, seed: int, degree: int, block: int, bits: int) -> DataFrame:
-    """Neighbours within blocks of rows that lie on the same sides of random planes."""
+def _block_lists(points: DataFrame, size: int, seed: int, degree: int, block: int, bits: int,
+                 together: bool = False) -> DataFrame:
+    """Neighbours within blocks of rows that lie on the same sides of random planes.
+
+    With ``together``, all rows are one block; there may be ``block`` at most.
+    """
     planes = np.random.default_rng(seed).normal(size=(size, bits + 1)).astype(np.float32)
 
     def place(batches):
@@ -159,6 +163,8 @@ def _block_lists(points: DataFrame, size: int, seed: int, degree: int, block: in
         best = _top(scores, degree)
         yield _lists(ids, ids[best], np.take_along_axis(scores, best, axis=1))
 
+    if together:
+        return points.coalesce(1).mapInArrow(compare, LISTS)
     return (points.mapInArrow(place, "id long, code binary, place double")
             .repartitionByRange("place").sortWithinPartitions("place").mapInArrow(compare, LISTS))
 
@@ -199,11 +205,13 @@ def replaced_share(before: DataFrame, after: DataFrame) -> float:
 def build_graph(points: DataFrame, rows: int, size: int, degree: int = DEGREE, seed: int = 0) -> DataFrame:
     """The neighbour graph of ``points`` (id, code): id, near and score, best first."""
     bits = max(0, round(np.log2(max(1, rows / BLOCK_ROWS))))
-    starts = _block_lists(points, size, seed, degree, BLOCK_ROWS, bits)
-    for i in range(1, START_ROUNDS if bits else 1):
+    # Neighbours from a single block are exact: every node has met all others.
+    together = rows <= BLOCK_ROWS
+    starts = _block_lists(points, size, seed, degree, BLOCK_ROWS, bits, together)
+    for i in range(1, 1 if together else START_ROUNDS):
         starts = starts.unionByName(_block_lists(points, size, seed + i, degree, BLOCK_ROWS, bits))
     graph = written(merge_lists(starts, degree), "neighbour-graph")
-    changed = 1.0 if bits else 0.0
+    changed = 0.0 if together else 1.0
     while changed > SETTLED:
         before, graph = graph, written(descend(graph, points, degree, PROPOSALS), "neighbour-graph")
         changed = replaced_share(before, graph)

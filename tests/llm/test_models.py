@@ -153,6 +153,20 @@ def test_neighbours_reach_most_of_brute_force(spark, monkeypatch):
     assert neighbours.nearest(table.limit(0), F.col("id") % 20 == 0).count() == 0
 
 
+def recall(spark, vectors, k=20):
+    """Share of the true nearest rows that are found, over every twentieth row as a query."""
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = {}
+    for r in neighbours.nearest(table, F.col("id") % 20 == 0, k=k).collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    hits = 0
+    for query in range(0, len(vectors), 20):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(got[query] & set(np.argsort(-scores)[:k].tolist()))
+    return hits / (k * len(got))
+
+
 def test_search_goes_on_until_no_node_is_new(spark):
     # On a ring, each step of the search gets only a little further.
     n = 400
@@ -163,3 +177,9 @@ def test_search_goes_on_until_no_node_is_new(spark):
     graph = spark.createDataFrame([(i, [(i - 1) % n, (i + 1) % n], [1.0, 1.0]) for i in range(n)], neighbours.LISTS)
     found = neighbours.walk(points.where("id = 200").select("id"), graph, points, beam=15).collect()
     assert len(found) == 1 and set(found[0]["near"]) == set(range(193, 208))
+
+
+def test_neighbours_of_slightly_more_rows_than_a_block(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 512)
+    vectors = np.random.default_rng(3).normal(size=(640, 32)).astype(np.float32)
+    assert recall(spark, vectors) >= 0.95
