@@ -37,13 +37,16 @@ def valid_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Columns id, vector and hash of the rows that can be compared.
 
     Vectors that are null, all zero, or hold a null or a non-finite component
-    take no part, nor do those with fewer components than the longest.
+    take no part. Inner products need vectors of one length: the most frequent
+    one counts, of equally frequent ones the largest, and rows of any other
+    length are left out, as queries and as results.
     """
     v = F.col("vector")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
             .where("id is not null and vector is not null").where(finite & F.exists(v, lambda x: x != 0)))
-    size = rows.agg(F.max(F.size("vector"))).first()[0]
+    sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size"))
+    size = next((r["size"] for r in sizes.take(1)), None)
     return rows.where(F.size("vector") == F.lit(size)).withColumn("hash", F.xxhash64("vector"))
 
 

@@ -183,3 +183,10 @@ def test_neighbours_of_slightly_more_rows_than_a_block(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 512)
     vectors = np.random.default_rng(3).normal(size=(640, 32)).astype(np.float32)
     assert recall(spark, vectors) >= 0.95
+
+
+def test_one_longer_vector_does_not_displace_the_others(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(5)] + [(5, [1.0, 2.0, 3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, F.col("id") >= 4, k=3).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["vec_id"]) for r in found] == [(4, 3), (4, 2), (4, 1)]
