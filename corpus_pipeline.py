@@ -25,8 +25,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share nearly all word triples, keep the one of smallest id."""
-    classes = similar_texts.link_texts(docs)
+    """Of documents that share at least 80 % of their runs of five words, keep the one of smallest id."""
+    classes = similar_texts.link_texts(docs, n=5, percent=80)
     others = classes.where("doc_id != component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*COLUMNS)
 
