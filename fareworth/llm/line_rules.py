@@ -70,8 +70,8 @@ def text_stats(text: str) -> tuple[int, int, int, int, int]:
 def line_stats(docs: DataFrame) -> DataFrame:
     """Measures of every document, and hash and length of each of its distinct normalised lines.
 
-    ``copy_of`` combines the smallest and the largest line hash of a document,
-    by which a page and most of its near copies count as one document.
+    ``copy_of`` is a digest of the whole text, by which only exact copies of a
+    page count as one document.
     """
     ship_package(docs.sparkSession)
 
@@ -85,7 +85,7 @@ def line_stats(docs: DataFrame) -> DataFrame:
                     if words := _DIGITS.sub("0", line).split():
                         key = _hash(" ".join(words).encode("utf-8", "surrogatepass"))
                         lines[key] = lines.get(key, 0) + len(words)
-                rows.append((doc_id, source, row, *text_stats(text or ""), min(lines, default=0) ^ (max(lines, default=0) >> 1),
+                rows.append((doc_id, source, row, *text_stats(text or ""), _hash((text or "").encode("utf-8", "surrogatepass")),
                              [{"line": k, "words": n} for k, n in lines.items()]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], names=schema.names)
