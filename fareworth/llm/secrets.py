@@ -32,9 +32,14 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 # Strings long enough for the window, in the characters of encoded keys.
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{20,}")
 
-# Character classes: pattern of the whole string, window, least entropy in bits
-# per character. Hexadecimal digits reach 4 bits at most, the others 6.
-CLASSES = ((re.compile(r"[0-9a-fA-F]+"), 20, 3.0), (re.compile(r"[A-Za-z0-9+/=_-]+"), 20, 3.9))
+# Character classes, smallest alphabet first: pattern of the whole string, window,
+# least entropy in bits per character. A window has fewer bits than its alphabet
+# allows. Of random base32, single-case and mixed-case strings as long as the
+# window, one in a hundred stays below the limit. Strings with separators, such
+# as paths, have to reach more.
+CLASSES = ((re.compile(r"[0-9a-fA-F]+"), 20, 3.0), (re.compile(r"[A-Z2-7]+|[a-z2-7]+"), 20, 3.35),
+           (re.compile(r"[A-Z0-9]+|[a-z0-9]+"), 20, 3.4), (re.compile(r"[A-Za-z0-9]+"), 20, 3.6),
+           (re.compile(r"[A-Za-z0-9+/=_-]+"), 20, 3.9))
 
 # Never reported for entropy: UUIDs, sample keys, one character again and again.
 ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"(?i).*(example|sample|dummy|xxxx).*", r"(.)\1+")
