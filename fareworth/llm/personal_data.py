@@ -1,8 +1,8 @@
 """Personal data: known formats, and words that give protected values away.
 
 Values with a known format (mail and network addresses, card and phone
-numbers) are protected. Removing them is not enough if a word near them tells
-which value stood there. Co-occurrence over the corpus estimates how much:
+numbers) are protected. Removing them is not enough if a word of the same text
+tells which value stood there. Co-occurrence over the corpus estimates how much:
 ``-log2 p(value | word)`` is what remains uncertain about the value once the
 word is known. Words that leave almost nothing uncertain are removed, words
 that leave little are generalised.
@@ -28,9 +28,7 @@ REMOVED, GENERALISED = "removed", "generalised"
 
 # Bits left uncertain about a value, up to which a word is removed or generalised.
 REMOVE_BITS, GENERALISE_BITS = 0.25, 1.0
-# Words on either side of a value that are compared with it.
-NEAR_WORDS = 5
-# Distinct texts in which a word must stand near the same value.
+# Distinct texts in which a word must stand together with the same value.
 MIN_TEXTS = 3
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -39,6 +37,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){12,}+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TRIM = ".,;:!?()[]{}<>\"'|*#$%&"
+# Stands for the characters of protected values; no valid text has it.
+_HIDDEN = "\ud800"
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -79,21 +79,27 @@ def format_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def plain_word(word: str) -> str:
-    """A word in lower case without the punctuation around it; empty unless it has letters only."""
-    word = word.strip(_TRIM).lower()
-    return word if len(word) > 3 and word.isalpha() else ""
+    """A word in lower case without the punctuation around it; empty if it is part of a protected value."""
+    return "" if _HIDDEN in word else word.strip(_TRIM).lower()
 
 
-def _near(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Each protected value, hashed, with the words that stand near it."""
-    pairs = []
-    for kind, start, end in spans:
-        value = f"{kind}:{''.join(text[start:end].lower().split())}"
-        key = int.from_bytes(hashlib.blake2b(value.encode(), digest_size=8).digest(), "little", signed=True)
-        # Enough characters for the words, however long the text is.
-        before, after = text[max(0, start - 200):start].split()[-NEAR_WORDS:], text[end:end + 200].split()[:NEAR_WORDS]
-        pairs += [{"value": key, "word": w} for w in {plain_word(w) for w in before + after} - {""}]
-    return pairs
+def _hidden(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with protected values covered, at its full length."""
+    chars = list(text)
+    for _, start, end in spans:
+        chars[start:end] = _HIDDEN * (end - start)
+    return "".join(chars)
+
+
+def _values(text: str, spans: list[tuple[str, int, int]]) -> list[int]:
+    """Hashes of the distinct protected values of a text."""
+    values = {f"{kind}:{''.join(text[start:end].lower().split())}" for kind, start, end in spans}
+    return [int.from_bytes(hashlib.blake2b(v.encode(), digest_size=8).digest(), "little", signed=True) for v in values]
+
+
+def _words(text: str, spans: list[tuple[str, int, int]]) -> list[str]:
+    """The distinct words of a text outside its protected values."""
+    return list({plain_word(w) for w in set(_hidden(text, spans).split())} - {""})
 
 
 def find_personal_data(docs: DataFrame, remove_bits: float = REMOVE_BITS, generalise_bits: float = GENERALISE_BITS,
@@ -116,21 +122,27 @@ def find_personal_data(docs: DataFrame, remove_bits: float = REMOVE_BITS, genera
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("mark"),
                  pa.array([[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in spans], SPAN_ARROW),
-                 pa.array([_near(t, s) if s else [] for t, s in zip(bodies, spans)],
-                          pa.list_(pa.struct([("value", pa.int64()), ("word", pa.string())])))],
-                names=["doc_id", "mark", "found", "near"])
+                 pa.array([_values(t, s) for t, s in zip(bodies, spans)], pa.list_(pa.int64())),
+                 pa.array([_words(t, s) if s else [] for t, s in zip(bodies, spans)], pa.list_(pa.string()))],
+                names=["doc_id", "mark", "found", "values", "words"])
 
     found = written(texts.mapInArrow(
-        scan, f"doc_id long, mark long, found {SPAN_TYPE}, near array<struct<value:long,word:string>>"),
+        scan, f"doc_id long, mark long, found {SPAN_TYPE}, values array<long>, words array<string>"),
         "personal-data")
-    near = found.select("mark", F.explode("near").alias("at")).select("mark", "at.*").distinct()
-    together = near.groupBy("value", "word").agg(F.count("*").alias("together"))
-    # The word stands near some value in at least so many texts: common words end here.
+    values = found.select("mark", F.explode("values").alias("value")).distinct()
+    often = values.groupBy("value").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_texts)
+    values = written(values.join(often, "value"), "repeated-values")
+    most = values.agg(F.max("texts")).first()[0] or 0
+    # A word in more texts with values than this is common, one in fewer than min_texts too rare.
     least = 2.0 ** -generalise_bits
-    around = near.select("mark", "word").distinct().groupBy("word").agg(F.count("*").alias("around"))
+    words = found.select("mark", F.explode("words").alias("word")).distinct()
+    around = written(words.groupBy("word").agg(F.count("*").alias("around"))
+                     .where((F.col("around") >= min_texts) & (least * F.col("around") <= most)), "words-with-values")
+    together = (words.join(around, "word").join(values, "mark").where(least * F.col("around") <= F.col("texts"))
+                .groupBy("value", "word", "around").agg(F.count("*").alias("together")))
     suspects = written(
-        together.where(F.col("together") >= min_texts).groupBy("word").agg(F.max("together").alias("together"))
-        .join(around, "word").where(F.col("together") >= least * F.col("around"))
+        together.where((F.col("together") >= min_texts) & (F.col("together") >= least * F.col("around")))
+        .groupBy("word").agg(F.max("together").alias("together"))
         .select("word", "together", F.crc32(F.encode("word", "utf-8")).alias("code")), "revealing-words")
     revealing = _occurrences(texts, suspects, remove_bits, generalise_bits)
     return (found.select("doc_id", "mark", "found").join(revealing, ["doc_id", "mark"], "left")
@@ -152,7 +164,7 @@ def _occurrences(texts: DataFrame, suspects: DataFrame, remove_bits: float, gene
                 hits = {raw[i]: plain[i] for i in np.flatnonzero(marked(codes, marks)) if plain[i]}
                 if hits:
                     either = "|".join(re.escape(w) for w in sorted(hits, key=len, reverse=True))
-                    for m in re.finditer(rf"(?<!\S)(?:{either})(?!\S)", text):
+                    for m in re.finditer(rf"(?<!\S)(?:{either})(?!\S)", _hidden(text, format_spans(text))):
                         start = m.start() + len(m[0]) - len(m[0].lstrip(_TRIM))
                         rows.append((doc_id, mark, hits[m[0]], start, start + len(m[0].strip(_TRIM))))
             yield pa.RecordBatch.from_arrays(
