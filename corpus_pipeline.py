@@ -18,10 +18,11 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language; fill in the language where it is missing."""
+    """Drop documents without any letter; fill in the language where it is missing and can be learned."""
     labelled = languages.label_languages(docs, languages.train_model(docs))
-    return (labelled.where(F.col("lang_pred") != languages.UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS))
+    known = F.col("lang_pred") != languages.UNKNOWN
+    return (labelled.where(known | F.col("text").rlike(r"\p{L}"))
+            .withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(*COLUMNS))
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

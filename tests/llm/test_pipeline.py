@@ -13,3 +13,9 @@ def test_copy_with_a_fifth_of_new_text_is_dropped(spark):
     text = " ".join(f"w{i}" for i in range(100))
     docs = documents(spark, [text, text + "".join(f" new{i}" for i in range(20)), " ".join(f"x{i}" for i in range(100))])
     assert {r["doc_id"] for r in corpus_pipeline.drop_similar(spark, docs, "").collect()} == {0, 2}
+
+
+def test_texts_stay_when_no_language_can_be_learned(spark):
+    docs = documents(spark, ["some clean text", None, "", "12 + 34", "\u4f60\u597d"])
+    assert {(r["doc_id"], r["lang"]) for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {
+        (0, None), (4, None)}
