@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,3 +102,50 @@ def marked(values: np.ndarray, marks: np.ndarray, bits: int = 1 << 23) -> np.nda
     bucket = np.where(slot > 0, 1 + (slot - 1) // width, 0)
     at = np.where(slot > 0, (slot - 1) % width, 0)
     return (marks[bucket * 4096 + at // 8] >> (at % 8).astype(np.uint8)) & 1 == 1
+
+
+def lowered_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Number of words in each text, codes of all words in order, and the distinct words.
+
+    Words end at the given ASCII characters; of letters, only A-Z are made
+    lower-case. Null is the empty text.
+    """
+    texts = pc.fill_null(texts, "")
+    kind = _offset_type(texts.type)
+    ends = np.frombuffer(texts.buffers()[1], kind, len(texts) + 1, texts.offset * kind().itemsize).astype(np.int64)
+    change = np.arange(256, dtype=np.uint8)
+    change[65:91] += 32
+    change[list(separators)] = 32
+    data = texts.buffers()[2]
+    data = change[np.frombuffer(data, np.uint8)[ends[0]:ends[-1]]] if data else np.zeros(0, np.uint8)
+    ends -= ends[0]
+    inside = data != 32
+    begins, stops = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    stops[:-1] &= ~inside[1:]
+    border = ends[:-1][(ends[:-1] > 0) & (ends[:-1] < ends[1:])]
+    begins[border] = inside[border]
+    stops[border - 1] = inside[border - 1]
+    at = np.flatnonzero(begins)
+    offsets = np.append(0, np.cumsum(np.flatnonzero(stops) + 1 - at))
+    words = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(data[inside]))
+    coded = words.dictionary_encode()
+    return np.diff(np.searchsorted(at, ends)), coded.indices.to_numpy(), coded.dictionary
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit integers with all bits mixed, one to one."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def word_hashes(words: pa.LargeStringArray) -> np.ndarray:
+    """64-bit hashes of words that aren't empty: sums of random numbers for each byte at its place."""
+    if not len(words):
+        return np.zeros(0, np.int64)
+    ends = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1, words.offset * 8)
+    data = np.frombuffer(words.buffers()[2], np.uint8)[ends[0]:ends[-1]].astype(np.uint64)
+    starts = ends[:-1] - ends[0]
+    place = np.arange(len(data)) - np.repeat(starts, np.diff(ends))
+    return mixed(np.add.reduceat(mixed(data + (place.astype(np.uint64) << np.uint64(8)) + np.uint64(1 << 60)), starts)).view(np.int64)

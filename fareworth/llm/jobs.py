@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareworth.llm import (
-    bpe, languages, line_rules, mixing, neighbours, personal_data, secrets, similar_texts, token_files,
+    bpe, languages, lexical, line_rules, mixing, neighbours, personal_data, secrets, similar_texts, suffix_tree, token_files,
 )
 from fareworth.llm.common import count_kind, joined_spans, table
 from fareworth.session import shared_path
@@ -85,3 +85,16 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["kind"].isin(*secrets.FORMATS))
     return found.select("doc_id", *(count_kind(F.col("secrets"), k).alias(f"n_{k}") for k in secrets.FORMATS),
                         F.sha2(joined_spans(base), 256).alias("base_sha256"), joined_spans(F.col("secrets")).alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find evaluation texts in the corpus."""
+    return lexical.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is by word sequences learned from nine tenths of them; the rest is for testing."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scores = suffix_tree.score_texts(table(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("learn")))
+    return scores.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
