@@ -73,24 +73,27 @@ class Slice:
         """For each context length: places of tokens after a frequent context, that context, and the distinct
         sequences of context and token as sorted keys, with the place of every token's own among them."""
         order = np.argsort(self.words)
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
+        keys, own = self.words[order], np.empty(len(order), np.int64)
+        own[order] = np.arange(len(order))
+        own = own[self.codes]
         at = np.arange(len(self.codes))
-        yield at, None, self.words[order], rank[self.codes]
+        yield at, None, keys, own
         place = at - np.repeat(self.ends - self.sizes, self.sizes)
-        word = self.words[self.codes]
-        grams = word
         for depth, known in enumerate(contexts, 1):
-            # The suffix of a frequent context is frequent, too.
-            at = at[place[at] >= depth]
-            before = grams[at - 1]
-            context = np.minimum(np.searchsorted(known.keys, before), max(0, len(known.keys) - 1))
-            found = known.keys[context] == before if len(known.keys) else np.zeros(len(at), bool)
-            at, context = at[found], context[found]
-            longer = np.zeros_like(word)
-            longer[1:] = mixed(grams[:-1] * np.uint64(0xD6E8FEB86659FD93) + word[1:])
-            grams = longer
-            yield at, context, *np.unique(grams[at], return_inverse=True)
+            # A context is the sequence found one place before; the suffix of a frequent one is frequent, too.
+            context = np.searchsorted(known.keys, keys)
+            context[context == len(known.keys)] = 0
+            context = np.append(np.where(known.keys[context] == keys, context, -1) if len(known.keys) else
+                                np.full(len(keys), -1), -1)
+            after = np.empty(len(own), np.int64)
+            after[1:] = context[own[:-1]]
+            after[place < depth] = -1
+            at = np.flatnonzero(after >= 0)
+            longer = mixed(keys[own[at - 1]] * np.uint64(0xD6E8FEB86659FD93) + self.words[self.codes[at]])
+            keys, found = np.unique(longer, return_inverse=True)
+            own = np.full(len(own), len(keys))
+            own[at] = found
+            yield at, after[at], keys, found
 
     def probabilities(self, contexts: list[Contexts], tokens: int, distinct: int) -> Iterator[tuple[np.ndarray, ...]]:
         """For each context length: places, contexts, totals, and probability of every token, smoothed."""
