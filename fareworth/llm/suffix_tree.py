@@ -33,21 +33,34 @@ LEAST_GAIN = 0.02
 # What an unknown word counts.
 UNSEEN = 0.1
 
-SLICE_CHARS = 12_000_000
+SLICE_CHARS = 6_000_000
 BUCKET_TOKENS = 1_000_000
 
 SPACES = bytes([32, *range(9, 14)])
 END = np.uint64(0x9E3779B97F4A7C15)
 
-SLICES = ("slice long, ids array<long>, learn array<boolean>, ends array<long>, words binary, codes binary, "
+SLICES = ("slice long, ids array<long>, learn array<boolean>, ends array<long>, n_words long, words binary, codes binary, "
           "n_learn long")
-_ASKED = pa.schema([("bucket", pa.int32()), ("slice", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
-_TOTALS = pa.schema([("slice", pa.int64()), ("bucket", pa.int32()), ("known", pa.int64()), ("keys", pa.binary()),
-                     ("totals", pa.binary())])
+_ASKED = pa.schema([("bucket", pa.int32()), ("slice", pa.int64()), ("size", pa.int64()), ("keys", pa.binary()),
+                    ("counts", pa.binary())])
+_TOTALS = pa.schema([("slice", pa.int64()), ("bucket", pa.int32()), ("known", pa.int64()), ("size", pa.int64()),
+                     ("keys", pa.binary()), ("totals", pa.binary())])
 _SCORES = pa.schema([("doc_id", pa.int64()), ("learn", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                      ("base_score", pa.float64()), ("score", pa.float64())])
 
 
+def packed(values: np.ndarray) -> bytes:
+    """An integer array in few bytes: first bytes of all values together, then the second ones, compressed."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    """The ``size`` values of a ``packed`` array."""
+    width = np.dtype(kind).itemsize
+    raw = np.frombuffer(pa.decompress(data, size * width, "zstd"), np.uint8)
+    return np.ascontiguousarray(raw.reshape(width, size).T).view(kind).ravel()
+
+
 @dataclass
 class Contexts:
     """Frequent contexts of one length: sorted keys, occurrences, distinct next words, and which are kept."""
@@ -63,10 +76,12 @@ class Slice:
 
     def __init__(self, row: dict):
         self.ids, self.learn, self.ends = row["ids"], np.array(row["learn"], bool), np.array(row["ends"], np.int64)
-        self.words, self.codes = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["codes"], np.int32)
+        self.words = unpacked(row["words"], row["n_words"], np.uint64)
+        self.codes = unpacked(row["codes"], row["ends"][-1], np.int32)
         self.sizes = np.diff(self.ends, prepend=0)
         self.learned = np.repeat(self.learn, self.sizes)
-        self.totals = [np.frombuffer(b"".join(t["totals"] for t in row["answers"] if t["depth"] == d), np.int64)
+        self.totals = [np.concatenate([np.zeros(0, np.int64), *(unpacked(t["totals"], t["size"], np.int64) for t in
+                                                                row["answers"] if t["depth"] == d)])
                        for d in range(DEPTH + 1)] if "answers" in row else []
 
     def sequences(self, contexts: list[Contexts]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -127,12 +142,13 @@ def cut_slices(docs: DataFrame) -> DataFrame:
                 learn = part.column("learn").to_pylist()
                 yield pa.RecordBatch.from_pylist(
                     [{"slice": number, "ids": part.column("id").to_pylist(), "learn": learn, "ends": ends.tolist(),
-                      "words": np.append(word_hashes(words).view(np.uint64), END).tobytes(), "codes": tokens.tobytes(),
+                      "n_words": len(words) + 1, "words": packed(np.append(word_hashes(words).view(np.uint64), END)),
+                      "codes": packed(tokens),
                       "n_learn": int((sizes + 1)[np.array(learn, bool)].sum())}], schema=schema)
                 number += 1
 
     schema = pa.schema([("slice", pa.int64()), ("ids", pa.list_(pa.int64())), ("learn", pa.list_(pa.bool_())),
-                        ("ends", pa.list_(pa.int64())), ("words", pa.binary()), ("codes", pa.binary()), ("n_learn", pa.int64())])
+                        ("ends", pa.list_(pa.int64())), ("n_words", pa.int64()), ("words", pa.binary()), ("codes", pa.binary()), ("n_learn", pa.int64())])
     return docs.mapInArrow(code, SLICES)
 
 
@@ -158,26 +174,28 @@ def count_sequences(slices: DataFrame, contexts: list[Contexts], buckets: int, l
             filled, starts = np.unique(bucket, return_index=True)
             for b, start, end in zip(filled.tolist(), starts, np.append(starts[1:], len(keys))):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([b], pa.int32()), pa.array([number]), pa.array([keys[start:end].tobytes()], pa.binary()),
-                     pa.array([counts[start:end].tobytes()], pa.binary())], schema=_ASKED)
+                    [pa.array([b], pa.int32()), pa.array([number]), pa.array([end - start], pa.int64()),
+                     pa.array([packed(keys[start:end])], pa.binary()),
+                     pa.array([packed(counts[start:end])], pa.binary())], schema=_ASKED)
 
     def add(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, np.int64) for c in table.column("counts").to_pylist()])
-        keys, place = np.unique(np.concatenate(asked), return_inverse=True)
+        sizes = table.column("size").to_pylist()
+        asked, counts = (np.concatenate([unpacked(x, n, kind) for x, n in zip(table.column(c).to_pylist(), sizes)])
+                         for c, kind in (("keys", np.uint64), ("counts", np.int64)))
+        keys, place = np.unique(asked, return_inverse=True)
         totals = np.bincount(place, counts, len(keys)).astype(np.int64)
         often = totals >= least
-        ends = np.cumsum([len(k) for k in asked])
-        answers = [totals[part].tobytes() for part in np.split(place, ends[:-1])]
+        answers = [packed(totals[part]) for part in np.split(place, np.cumsum(sizes)[:-1])]
         n = len(answers) + 1
         return pa.table([pa.array([*table.column("slice").to_pylist(), None], pa.int64()),
                          pa.array([table.column("bucket")[0].as_py()] * n, pa.int32()),
                          pa.array([0] * (n - 1) + [int((totals > 0).sum())], pa.int64()),
-                         pa.array([None] * (n - 1) + [keys[often].tobytes()], pa.binary()),
-                         pa.array([*answers, totals[often].tobytes()], pa.binary())], schema=_TOTALS)
+                         pa.array([*sizes, int(often.sum())], pa.int64()),
+                         pa.array([None] * (n - 1) + [packed(keys[often])], pa.binary()),
+                         pa.array([*answers, packed(totals[often])], pa.binary())], schema=_TOTALS)
 
-    return (slices.mapInArrow(ask, "bucket int, slice long, keys binary, counts binary").groupBy("bucket")
-            .applyInArrow(add, "slice long, bucket int, known long, keys binary, totals binary"))
+    return (slices.mapInArrow(ask, "bucket int, slice long, size long, keys binary, counts binary").groupBy("bucket")
+            .applyInArrow(add, "slice long, bucket int, known long, size long, keys binary, totals binary"))
 
 
 def _per_context(slices: DataFrame, contexts: list[Contexts], measure) -> list[np.ndarray]:
@@ -219,17 +237,18 @@ def score_texts(docs: DataFrame, learn: str = "learn") -> DataFrame:
     contexts, answers, distinct = [], None, 0
     for depth in range(DEPTH + 1):
         totals = written(count_sequences(slices, contexts, buckets, least), "sequence-totals")
-        answer = totals.where("slice is not null").select("slice", F.lit(depth).alias("depth"), "bucket", "totals")
+        answer = totals.where("slice is not null").select("slice", F.lit(depth).alias("depth"), "bucket", "size", "totals")
         answers = answer if answers is None else answers.unionByName(answer)
         # At most CONTEXTS sequences are so frequent.
-        found = totals.where("slice is null").select("known", "keys", "totals").collect()
+        found = totals.where("slice is null").select("known", "size", "keys", "totals").collect()
         distinct = distinct or sum(r["known"] for r in found)
-        keys, seen = (np.frombuffer(b"".join(r[c] for r in found), t) for c, t in (("keys", np.uint64), ("totals", np.int64)))
+        keys, seen = (np.concatenate([np.zeros(0, kind), *(unpacked(r[c], r["size"], kind) for r in found)])
+                      for c, kind in (("keys", np.uint64), ("totals", np.int64)))
         order = np.argsort(keys)
         contexts.append(Contexts(keys[order], seen[order]))
     contexts.pop()
     counted = written(slices.join(answers.groupBy("slice").agg(F.array_sort(F.collect_list(
-        F.struct("depth", "bucket", "totals"))).alias("answers")), "slice"), "counted-slices")
+        F.struct("depth", "bucket", "size", "totals"))).alias("answers")), "slice"), "counted-slices")
 
     def followers(part: Slice) -> Iterator[tuple]:
         for depth, (at, context, count, _) in enumerate(part.probabilities(contexts, tokens, distinct)):
