@@ -1,6 +1,8 @@
 """Similarity from 0 to 100 of two person names, as a Spark column.
 
-Names are compared as lower-case letters and digits. The score is the best of
+Names are compared as lower-case letters, with their vowel signs, and digits of
+any script; accents on letters that Latin, Greek and Cyrillic build from a base
+letter don't count. The score is the best of
 three views, each a share of what agrees:
 
 - edit distance of the names with their words in alphabetical order, which
@@ -12,14 +14,32 @@ three views, each a share of what agrees:
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PART_SCALE = 0.9
 
+# Lower-case letters of these blocks that are a base letter with accents, and their base letters.
+_BLOCKS = (range(0xC0, 0x250), range(0x370, 0x530), range(0x1E00, 0x2000))
+_FOLDED = {chr(c): base for block in _BLOCKS for c in block
+           if (base := unicodedata.normalize("NFD", chr(c))[0]) != chr(c) and base.isalpha()}
+# Letters that stand for others without being composed of them.
+_FOLDED |= {"ø": "o", "ł": "l", "đ": "d", "ı": "i", "ð": "d"}
+_SPELLED = {"ß": "ss", "æ": "ae", "œ": "oe", "þ": "th"}
+
+
+def folded(name: Column) -> Column:
+    """The name in lower case without accents."""
+    name = F.translate(F.lower(name), "".join(_FOLDED), "".join(_FOLDED.values()))
+    for letter, spelled in _SPELLED.items():
+        name = F.replace(name, F.lit(letter), F.lit(spelled))
+    return F.regexp_replace(name, "[\\u0300-\\u036f]", "")
+
 
 def _words(name: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(F.regexp_replace(F.lower(name), "[^a-z0-9]+", " "), " "), lambda w: w != ""))
+    return F.array_distinct(F.filter(F.split(F.regexp_replace(folded(name), r"[^\p{L}\p{M}\p{N}]+", " "), " "), lambda w: w != ""))
 
 
 def _closeness(a: Column, b: Column) -> Column:

@@ -94,3 +94,38 @@ def activity_report(bookings: DataFrame, apps: DataFrame,
                                           F.count_if(~F.col("active")).alias("inactive"))
     return out.select("cut", "level", F.col("active").cast("bigint"),
                       F.col("inactive").cast("bigint"))
+
+
+def app_effect(bookings: DataFrame, apps: DataFrame, packages: dict[str, str] | None = None) -> DataFrame:
+    """Conversion rate of users with and without each app, their difference and its uncertainty.
+
+    Attempts of one user depend on each other, so the standard error comes from
+    the spread between users, not between attempts. With rate r and n attempts,
+    c of them converted, by each of m users, a group's variance is
+    m / (m - 1) * sum((c - r n)^2) / sum(n)^2; it takes two users at least.
+    """
+    names = list(packages or settings.COMPETITOR_PACKAGES)
+    tried = attempts_per_user(bookings).join(apps, "user_id", "inner").select(
+        F.col("attempts").cast("double").alias("n"), F.col("converted").cast("double").alias("c"),
+        F.inline(F.array(*[F.struct(F.lit(n).alias("app"), F.col(n).alias("has")) for n in names])))
+    groups = tried.groupBy("app", "has").agg(
+        F.count(F.lit(1)).alias("m"), F.sum("n").alias("attempts"), (F.sum("c") / F.sum("n")).alias("rate"),
+        F.sum(F.col("c") * F.col("c")).alias("cc"), F.sum(F.col("c") * F.col("n")).alias("cn"),
+        F.sum(F.col("n") * F.col("n")).alias("nn"))
+    rate = F.col("rate")
+    spread = F.greatest(F.col("cc") - 2 * rate * F.col("cn") + rate * rate * F.col("nn"), F.lit(0.0))
+    groups = groups.withColumn("variance", F.when(F.col("m") > 1, F.col("m") / (F.col("m") - 1) * spread / F.pow("attempts", F.lit(2))))
+
+    def of(has: bool, value: str) -> F.Column:
+        return F.max(F.when(F.col("has") == has, F.col(value)))
+
+    every = bookings.sparkSession.createDataFrame([(n,) for n in names], "app string")
+    out = (every.join(groups, "app", "left").groupBy("app")
+           .agg(*[F.coalesce(of(has, "attempts"), F.lit(0)).cast("bigint").alias(f"attempts_{side}")
+                  for side, has in (("with", True), ("without", False))],
+                of(True, "rate").alias("rate_with"), of(False, "rate").alias("rate_without"),
+                F.sqrt(of(True, "variance") + of(False, "variance")).alias("std_error"))
+           .withColumn("difference", F.col("rate_with") - F.col("rate_without")))
+    return out.select("app", "attempts_with", "attempts_without", "rate_with", "rate_without", "difference", "std_error",
+                      (F.col("difference") - 1.96 * F.col("std_error")).alias("low"),
+                      (F.col("difference") + 1.96 * F.col("std_error")).alias("high"))

@@ -6,8 +6,7 @@ Research 42(4). Time is in days; x is the repeat frequency, tx the recency
 and T the customer's age.
 
 Fits run on weighted distinct summary rows (see ``likelihood``); scoring is
-plain column arithmetic, except the hypergeometric series, which is summed
-with Spark's ``aggregate``.
+plain column arithmetic, with sums by Spark's ``aggregate``.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareworth import settings
-from fareworth.functions.special import hyp2f1, lgamma_np
+from fareworth.functions.special import lgamma_np, mean_events
 from fareworth.operators import likelihood
 from fareworth.session import materialize
 
@@ -93,17 +92,13 @@ def probability_alive(x: Column, tx: Column, T: Column, m: BGNBDModel) -> Column
 def expected_purchases(x: Column, tx: Column, T: Column, t, m: BGNBDModel) -> Column:
     """Expected purchase days in the next t days (the paper's conditional expectation).
 
-    Uses Euler's transformation of the hypergeometric term,
-    (1-z)^(r+x) 2F1(r+x, b+x; c; z) = (1-z)^(a-1) 2F1(a+b-1-r, a-1; c; z),
-    with c = a+b+x-1 and z = t/(alpha+T+t), which keeps every term small.
+    It is the mean over the customer's unknown rate and dropout probability, a
+    form that stays finite for every a, also where the paper's divides by a - 1.
     """
     x = x.cast("double")
     t = t if isinstance(t, Column) else F.lit(float(t))
     t = t.cast("double")
-    c = _c(m.a + m.b - 1) + x
-    z = t / (_c(m.alpha) + T + t)
-    series = hyp2f1(_c(m.a + m.b - 1 - m.r), _c(m.a - 1), c, z)
-    core = (F.lit(1.0) - F.pow(F.lit(1.0) - z, _c(m.a - 1)) * series) * c / _c(m.a - 1)
+    core = mean_events(m.a, _c(m.b) + x, m.b, _c(m.r) + x, t / (_c(m.alpha) + T))
     return F.when(t <= 0, F.lit(0.0)).otherwise(probability_alive(x, tx, T, m) * core)
 
 

@@ -177,34 +177,43 @@ def lifetime_summary(tx: DataFrame, observation_end, with_money: bool = True) ->
     return agg.select(*cols)
 
 
-def holdout_totals(tx: DataFrame, cutoff) -> DataFrame:
-    """Per user, bookings strictly after the cutoff's midnight: count, those with a price, days, revenue."""
-    after = tx.where(F.col("created_at") > ntz(cutoff))
-    per_day = daily_totals(after)
-    return per_day.groupBy("user_id").agg(
-        F.sum("bookings").alias("bookings"),
-        F.sum("priced").alias("priced"),
-        F.count(F.lit(1)).alias("days"),
-        F.sum("total").alias("revenue"),
-    )
+def backtest_summary(tx: DataFrame, cutoff) -> DataFrame:
+    """Lifetime summary up to the cutoff day beside what each customer really bought after it, in one pass.
+
+    Customers have a purchase day on or before ``cutoff``. The actuals are
+    priced bookings (those with a commission), purchase days and revenue after
+    the cutoff's midnight, so bookings later on the cutoff day count on both sides.
+    """
+    after = F.col("created_at") > ntz(cutoff)
+    per_day = tx.groupBy("user_id", "purchase_date").agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("total"), F.bool_or(after).alias("after"),
+        F.count(F.when(after, F.col("revenue"))).alias("priced"), F.sum(F.when(after, F.col("revenue"))).alias("later"))
+    known = F.col("purchase_date") <= date_lit(cutoff)
+    day, total = F.when(known, F.col("purchase_date")), F.when(known, F.col("total"))
+    agg = per_day.groupBy("user_id").agg(
+        F.count_if(known).alias("n"), F.min(day).alias("first_day"), F.max(day).alias("last_day"),
+        F.sum(total).alias("all_total"), F.min_by(total, day).alias("first_total"),
+        F.sum("priced").alias("priced"), F.count_if("after").alias("days"), F.sum("later").alias("later"),
+    ).where(F.col("n") > 0)
+    repeat_total = (F.col("all_total") - F.col("first_total")).cast("double")
+    return agg.select(
+        "user_id", (F.col("n") - 1).cast("bigint").alias("frequency"),
+        days_between(F.col("last_day"), F.col("first_day")).alias("recency"),
+        days_between(date_lit(cutoff), F.col("first_day")).alias("T"),
+        F.when(F.col("n") > 1, repeat_total / (F.col("n") - 1)).otherwise(F.lit(0.0)).alias("monetary_value"),
+        F.col("priced").cast("bigint").alias("actual_purchases"), F.col("days").cast("bigint").alias("actual_days"),
+        F.coalesce(F.col("later").cast("double"), F.lit(0.0)).alias("actual_revenue"))
 
 
 def holdout_actuals(tx: DataFrame, cutoff) -> DataFrame:
-    """Each calibration customer's priced bookings, purchase days and revenue after the cutoff.
+    """Each calibration customer's priced bookings, purchase days and revenue after the cutoff."""
+    return backtest_summary(tx, cutoff).select("user_id", "actual_purchases", "actual_days", "actual_revenue")
 
-    Calibration customers have a purchase day on or before ``cutoff``; the
-    actuals count bookings after the cutoff's midnight, so bookings later on
-    the cutoff day count on both sides.
-    """
-    users = tx.where(F.col("purchase_date") <= date_lit(cutoff)).select("user_id").distinct()
-    totals = holdout_totals(tx, cutoff)
-    out = users.join(totals, "user_id", "left")
-    return out.select(
-        "user_id",
-        F.coalesce(F.col("priced"), F.lit(0)).cast("bigint").alias("actual_purchases"),
-        F.coalesce(F.col("days"), F.lit(0)).cast("bigint").alias("actual_days"),
-        F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("actual_revenue"),
-    )
+
+def purchase_spans(tx: DataFrame) -> DataFrame:
+    """Number of purchase days, first and last one of each customer."""
+    return tx.select("user_id", "purchase_date").distinct().groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("days"), F.min("purchase_date").alias("first_day"), F.max("purchase_date").alias("last_day"))
 
 
 def calibration_holdout(tx: DataFrame, cutoff) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareworth.operators import apps as app_ops
-from fareworth.sources.files import write_customer_table
+from fareworth.sources.outputs import replace_table
 from fareworth.sources.tables import Tables
-from fareworth.session import materialize, shared_path
+from fareworth.session import materialize
 
 
 def app_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,13 +21,21 @@ def competitor_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     The flag table is also written, keyed by user_id, for the segment reports.
     """
     table = materialize(app_flags(spark, data_dir))
-    write_customer_table(table, shared_path(spark, "competitor_apps"))
+    replace_table(table, "competitor_apps")
     return table
 
 
 def booking_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each booking attempt of app-profiled users, converted or not, with the user's flags."""
-    return app_ops.booking_conversion(Tables(spark, data_dir).bookings, app_flags(spark, data_dir))
+    """Each booking attempt of app-profiled users, converted or not, with the user's flags.
+
+    The flags are computed first: a join of plain shuffles is one whose heavy accounts Spark can split.
+    """
+    return app_ops.booking_conversion(Tables(spark, data_dir).bookings, materialize(app_flags(spark, data_dir)))
+
+
+def competitor_app_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether users with a competitor app convert fewer attempts than others, and how sure that is."""
+    return app_ops.app_effect(Tables(spark, data_dir).bookings, app_flags(spark, data_dir))
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareworth import settings
 from fareworth.operators import transactions as tx_ops
-from fareworth.session import materialize, shared_path
-from fareworth.sources.files import write_customer_table
+from fareworth.session import materialize
+from fareworth.sources.outputs import replace_table
 from fareworth.sources.tables import Tables
 
 
@@ -28,5 +28,5 @@ def clv_features(spark: SparkSession, data_dir: str) -> DataFrame:
     The table is also written, keyed by user_id, for the regression jobs.
     """
     table = materialize(tx_ops.clv_features(Tables(spark, data_dir).bookings))
-    write_customer_table(table, shared_path(spark, "clv_features"))
+    replace_table(table, "clv_features")
     return table

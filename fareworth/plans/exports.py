@@ -10,6 +10,7 @@ from fareworth.plans.profiles import build_user_profile
 from fareworth.operators import transactions as tx_ops
 from fareworth.sources.files import batched_export, read_and_check, write_customer_table
 from fareworth.sources.ingest import ingest_bookings as ingest
+from fareworth.sources.outputs import latest_version, output_folder, replace_output
 from fareworth.sources.tables import CUSTOMER_TABLES, Tables, table_path
 from fareworth.session import materialize, shared_path
 
@@ -39,23 +40,27 @@ def customer_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def export_customer_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the churn, app-flag and feature tables as headed CSV folders; rows written per table."""
-    base = out_dir or shared_path(spark, "customer_tables")
+    """Write the churn, app-flag and feature tables as headed CSV; rows written per table.
+
+    Each has its own folder under ``out_dir``, where it replaces the table of
+    an earlier run (see ``sources.outputs``).
+    """
+    base = out_dir or output_folder(spark, "customer_tables")
     rows = []
     for name, df in customer_tables(spark, data_dir).items():
         table = materialize(df)
-        rows.append((name, write_customer_table(table, f"{base}/{name}")))
+        rows.append((name, replace_output(spark, f"{base}/{name}", lambda path: write_customer_table(table, path))))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
 def reload_customer_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the customer tables, read them back with their schemas and count unparsable rows."""
-    base = out_dir or shared_path(spark, "customer_tables")
+    base = out_dir or output_folder(spark, "customer_tables")
     written = {r["table_name"]: r["rows_written"]
                for r in export_customer_tables(spark, data_dir, base).collect()}
     rows = []
     for name, schema in CUSTOMER_TABLES.items():
-        _, check = read_and_check(spark, f"{base}/{name}", schema)
+        _, check = read_and_check(spark, latest_version(spark, f"{base}/{name}"), schema)
         rows.append((name, check.rows, check.bad_rows, written[name]))
     return spark.createDataFrame(
         rows, "table_name string, rows_read bigint, bad_rows bigint, rows_written bigint"
@@ -64,12 +69,13 @@ def reload_customer_tables(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def profile_batch_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          batches: int = 4, resume: bool = False) -> DataFrame:
-    """Write the account-holder profile in batches to a folder; rows per batch.
+    """Write the account-holder profile in batches, in place of an earlier one; rows per batch.
 
-    The new folder starts with an empty headed table, then each batch of
-    accounts is added in its own sub-folder, so a restart never repeats rows.
+    A new version starts with an empty headed table, then each batch of
+    accounts is added in its own sub-folder. With ``resume``, a version that was
+    left incomplete is continued, and batches that are there aren't repeated.
     """
-    target = out_dir or shared_path(spark, "user_profile")
     profile = materialize(build_user_profile(spark, data_dir))
-    parts = batched_export(profile, target, "user_id", batches, resume)
+    parts = replace_output(spark, out_dir or output_folder(spark, "user_profile"),
+                           lambda path: batched_export(profile, path, "user_id", batches, resume), resume)
     return spark.createDataFrame(parts, "batch int, rows_written bigint")

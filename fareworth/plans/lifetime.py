@@ -18,9 +18,9 @@ from fareworth.functions.dates import date_lit, days_between, horizon_end
 from fareworth.operators import lifetime as lt
 from fareworth.operators import transactions as tx_ops
 from fareworth.operators.split import is_train
-from fareworth.sources.files import write_customer_table
+from fareworth.sources.outputs import replace_table
 from fareworth.sources.tables import Tables
-from fareworth.session import materialize, shared_path
+from fareworth.session import materialize
 
 CUTOFF = settings.TRAIN_CUTOFF
 HORIZON_DAYS = settings.HORIZON_MONTHS * settings.DAYS_PER_MONTH
@@ -119,19 +119,20 @@ def discounted_lifetime_value(spark: SparkSession, data_dir: str,
 
 # ---------------------------------------------------------------- churn
 
-def churn_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn probability per customer of the reporting window, with a six-band risk level.
+def churn_table(spark: SparkSession, data_dir: str, end: dt.date = settings.REPORT_END) -> DataFrame:
+    """Churn probability per customer of the reporting window up to ``end``, with a six-band risk level.
 
     T runs to the latest purchase day of any customer. The model is fitted on
     repeat frequency, but customers are scored with frequency + 1 (the number
     of purchase days), so one-time buyers can also be at risk.
     """
     tx = tx_ops.lifetime_transactions(Tables(spark, data_dir).bookings, settings.REPORT_START,
-                                      settings.REPORT_END, replace_zero=False)
-    last_day = tx.agg(F.max("purchase_date")).first()[0]
-    if last_day is None:
-        last_day = settings.REPORT_START
-    summary = materialize(tx_ops.lifetime_summary(tx, last_day, with_money=False))
+                                      end, replace_zero=False)
+    spans = materialize(tx_ops.purchase_spans(tx))
+    last_day = spans.select(F.max("last_day")).scalar()
+    summary = materialize(spans.select(
+        "user_id", (F.col("days") - 1).cast("bigint").alias("frequency"),
+        days_between(F.col("last_day"), F.col("first_day")).alias("recency"), days_between(last_day, F.col("first_day")).alias("T")))
     m = lt.fit_bgnbd(summary)
     scored = summary.select(
         "user_id", (F.col("frequency") + 1).cast("bigint").alias("frequency"), "recency", "T")
@@ -142,30 +143,38 @@ def churn_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn table, also written keyed by user_id for the segment reports."""
     table = materialize(churn_table(spark, data_dir))
-    write_customer_table(table, shared_path(spark, "churn_risk"))
+    replace_table(table, "churn_risk")
     return table
 
 
 # ---------------------------------------------------------------- backtest
 
 def clv_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit both models on 80% of customers; predicted and actual 90-day purchases and value on the rest."""
-    tx = model_transactions(spark, data_dir)
-    summary = materialize(tx_ops.lifetime_summary(tx, CUTOFF).withColumn(
-        "is_train", is_train(F.col("user_id"))))
-    train = summary.where(F.col("is_train"))
+    """Fit both models on 80% of customers; predicted and actual 90-day purchases and value on the rest.
+
+    The errors over all test customers and the 25 customers with the highest
+    predictions are written beside it, as ``backtest_metrics`` and
+    ``top_predicted_customers``.
+    """
+    table = backtest_table(spark, data_dir)
+    replace_table(backtest_metrics_of(table), "backtest_metrics", "metric")
+    replace_table(top_predicted(table), "top_predicted_customers", "rank")
+    return table
+
+
+def backtest_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and actual 90-day purchases and value of each test customer."""
+    summary = materialize(tx_ops.backtest_summary(model_transactions(spark, data_dir), CUTOFF)
+                          .withColumn("is_train", is_train(F.col("user_id"))))
+    train, test = summary.where(F.col("is_train")), summary.where(~F.col("is_train"))
     m = lt.fit_bgnbd(train)
     g = lt.fit_gamma_gamma(train)
-    actual = tx_ops.holdout_totals(tx, CUTOFF)
-    test = summary.where(~F.col("is_train")).drop("is_train").join(actual, "user_id", "left")
     x, rec, T, mv = F.col("frequency"), F.col("recency"), F.col("T"), F.col("monetary_value")
-    return test.select(
+    return materialize(test.select(
         "user_id", "frequency", "recency", "T", "monetary_value",
         lt.expected_purchases(x, rec, T, HORIZON_DAYS, m).alias("predicted_purchases"),
         lt.lifetime_value(x, rec, T, mv, m, g).alias("predicted_clv"),
-        F.coalesce(F.col("bookings"), F.lit(0)).cast("bigint").alias("actual_purchases"),
-        F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("actual_clv"),
-    )
+        "actual_purchases", F.col("actual_revenue").alias("actual_clv")))
 
 
 def _backtest_long(backtest: DataFrame) -> DataFrame:
@@ -197,12 +206,12 @@ def backtest_metrics_of(backtest: DataFrame) -> DataFrame:
 
 def top_predicted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 25 test customers by predicted purchases and by predicted value, beside actuals."""
-    return top_predicted(materialize(clv_backtest(spark, data_dir)))
+    return top_predicted(backtest_table(spark, data_dir))
 
 
 def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared error and R-squared of the lifetime models on test customers."""
-    return backtest_metrics_of(materialize(clv_backtest(spark, data_dir)))
+    return backtest_metrics_of(backtest_table(spark, data_dir))
 
 
 # ---------------------------------------------------------------- diagnostics
@@ -275,9 +284,10 @@ def frequency_fit(spark: SparkSession, data_dir: str, top: int = 7) -> DataFrame
     level = F.when(F.col("frequency") >= top, F.lit(f"{top}+")).otherwise(
         F.col("frequency").cast("string"))
     actual = summary.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("actual"))
-    return (expected.join(actual, "level", "left")
+    every = spark.range(top + 1).select(F.when(F.col("id") < top, F.col("id").cast("string")).otherwise(f"{top}+").alias("level"))
+    return (every.join(expected, "level", "left").join(actual, "level", "left")
             .select("level", F.coalesce(F.col("actual"), F.lit(0)).cast("bigint").alias("actual"),
-                    "expected"))
+                    F.coalesce(F.col("expected"), F.lit(0.0)).alias("expected")))
 
 
 def _grid(spark: SparkSession, data_dir: str):

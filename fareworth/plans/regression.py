@@ -1,8 +1,8 @@
 """Supervised CLV jobs: split, features, scalers, MLlib regressors, search, neural net.
 
 All train on customers whose split hash puts them in training and score the
-rest. Models are saved to a new folder, ``model_dir`` or one under the shared
-folder, and loaded back for scoring; an existing folder is never replaced.
+rest. Models are saved under fixed names, in place of earlier ones, or to a new
+folder ``model_dir``, and loaded back for scoring.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +19,24 @@ from fareworth.operators import regression as reg
 from fareworth.operators import transactions as tx_ops
 from fareworth.operators.lifetime import regression_metrics as metrics_of
 from fareworth.operators.split import is_train, split_customers as split_of
+from fareworth.sources.outputs import latest_version, output_folder, replace_output
 from fareworth.sources.tables import Tables
-from fareworth.session import materialize, shared_path
+from fareworth.session import materialize
 
 KEY = "user_id"
 VALIDATION_SEED = 1
-PREDICTION_TOLERANCE = 1e-9
+
+# Names of saved models.
+BOOSTED, STACKED, NEURAL = "boosted_clv_model", "stacked_clv_model", "neural_clv_model"
+
+
+def save_model(spark: SparkSession, name: str, save: Callable[[str], None], model_dir: str | None = None) -> str:
+    """Save a model under its name, or to the new folder ``model_dir``; returns its path."""
+    if model_dir:
+        save(model_dir)
+        return model_dir
+    replace_output(spark, output_folder(spark, name), save)
+    return latest_version(spark, output_folder(spark, name))
 
 
 def features_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +92,10 @@ def _fit_boosted(spark: SparkSession, data_dir: str):
     return reg.boosted_trees().fit(reg.with_vector(train)), test
 
 
-def boosted_trees_clv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gradient-boosted trees (100 trees, depth 3); test predictions."""
+def boosted_trees_clv(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Gradient-boosted trees (100 trees, depth 3), saved; test predictions."""
     model, test = _fit_boosted(spark, data_dir)
+    save_model(spark, BOOSTED, lambda path: model.write().save(path), model_dir)
     return _score_test(model, test)
 
 
@@ -101,8 +115,8 @@ def supervised_clv_stacked(spark: SparkSession, data_dir: str, model_dir: str |
     """Fit the stacked pipeline on training customers, save it, reload it and report test error."""
     table = _labelled(features_table(spark, data_dir))
     train, test = table.where(F.col("is_train")), table.where(~F.col("is_train"))
-    path = model_dir or shared_path(spark, "stacked_clv_model")
-    reg.stacked_pipeline().fit(train.drop(reg.LABEL)).write().save(path)
+    model = reg.stacked_pipeline().fit(train.drop(reg.LABEL))
+    path = save_model(spark, STACKED, lambda path: model.write().save(path), model_dir)
     scored = PipelineModel.load(path).transform(test.drop(reg.LABEL))
     m = metrics_of(scored, "label", "prediction")
     n_train = train.count()
@@ -116,8 +130,7 @@ def search_clv_models(spark: SparkSession, data_dir: str, model_dir: str | None
     table = _labelled(features_table(spark, data_dir)).drop(reg.LABEL)
     train = table.where(F.col("is_train"))
     result = reg.search_pipelines(train)
-    path = model_dir or shared_path(spark, "searched_clv_model")
-    result.model.write().save(path)
+    path = save_model(spark, "searched_clv_model", lambda path: result.model.write().save(path), model_dir)
     best = result.best.describe()
     rows = [(i, desc, err, imp, desc == best, path) for i, desc, err, imp in result.rounds]
     return spark.createDataFrame(rows, "round int, candidate string, cv_mse double, "
@@ -134,26 +147,16 @@ def train_neural(spark: SparkSession, data_dir: str, model_dir: str | None = Non
     """Select a network shape on validation users, train it, save it; returns the model path."""
     fit_rows, valid, _ = _neural_split(spark, data_dir)
     model, _ = neural.select_and_fit(fit_rows, valid)
-    path = model_dir or shared_path(spark, "neural_clv_model")
-    neural.save(model, spark, path)
-    return path
+    return save_model(spark, NEURAL, lambda path: neural.save(model, spark, path), model_dir)
 
 
 def neural_clv_regressor(spark: SparkSession, data_dir: str, model_dir: str | None = None
                          ) -> DataFrame:
     """Feed-forward network chosen on validation users, trained 100 epochs, saved, reloaded
     and used to score test customers."""
-    fit_rows, valid, test = _neural_split(spark, data_dir)
-    model, _ = neural.select_and_fit(fit_rows, valid)
-    path = model_dir or shared_path(spark, "neural_clv_model")
-    neural.save(model, spark, path)
-    before = neural.score(test, model).select(KEY, F.col("prediction").alias("before"))
-    after = neural.score(test, neural.load(spark, path)).select(KEY, "label", "prediction")
-    checked = after.join(before, KEY)
-    drift = checked.agg(F.max(F.abs(F.col("prediction") - F.col("before")))).first()[0]
-    if drift is not None and drift > PREDICTION_TOLERANCE:
-        raise RuntimeError(f"reloaded network predicts differently (max change {drift})")
-    return after
+    _, _, test = _neural_split(spark, data_dir)
+    path = train_neural(spark, data_dir, model_dir)
+    return neural.score(test, neural.load(spark, path)).select(KEY, "label", "prediction")
 
 
 def auto_clv_regressor(spark: SparkSession, data_dir: str, model_dir: str | None = None,
@@ -166,24 +169,26 @@ def auto_clv_regressor(spark: SparkSession, data_dir: str, model_dir: str | None
     train = labelled.where(F.col("is_train")).drop(target)
     test = labelled.where(~F.col("is_train")).drop(target)
     model, _ = reg.auto_regressor(train, features)
-    path = model_dir or shared_path(spark, "auto_clv_model")
-    model.write().save(path)
+    path = save_model(spark, "auto_clv_model", lambda path: model.write().save(path), model_dir)
     return PipelineModel.load(path).transform(test).select(key, "label", "prediction")
 
 
-def score_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Save the boosted-trees model, load it back and score test customers with it."""
-    model, test = _fit_boosted(spark, data_dir)
-    before = _score_test(model, test).select(KEY, F.col("prediction").alias("before"))
-    path = model_dir or shared_path(spark, "boosted_clv_model")
-    model.write().save(path)
-    from pyspark.ml.regression import GBTRegressionModel
-    after = _score_test(GBTRegressionModel.load(path), test)
-    drift = after.join(before, KEY).agg(
-        F.max(F.abs(F.col("prediction") - F.col("before")))).first()[0]
-    if drift is not None and drift > PREDICTION_TOLERANCE:
-        raise RuntimeError(f"reloaded model predicts differently (max change {drift})")
-    return after
+def score_saved_model(spark: SparkSession, data_dir: str, name: str = BOOSTED, model_dir: str | None = None) -> DataFrame:
+    """Score test customers with a model that an earlier job saved under ``name``, or in ``model_dir``.
+
+    If there is none yet, the job that saves it runs first.
+    """
+    find = lambda: model_dir or latest_version(spark, output_folder(spark, name))
+    if not find():
+        {BOOSTED: boosted_trees_clv, STACKED: supervised_clv_stacked, NEURAL: train_neural}[name](spark, data_dir)
+    path = find()
+    if name == STACKED:
+        test = _labelled(features_table(spark, data_dir)).where(~F.col("is_train")).drop(reg.LABEL)
+        return PipelineModel.load(path).transform(test).select(KEY, "label", "prediction")
+    _, _, test = _assembled_split(spark, data_dir)
+    if name == NEURAL:
+        return neural.score(test, neural.load(spark, path)).select(KEY, "label", "prediction")
+    return _score_test(GBTRegressionModel.load(path), test)
 
 
 def score_external_model(spark: SparkSession, data_dir: str, model_dir: str | None = None,
@@ -192,13 +197,13 @@ def score_external_model(spark: SparkSession, data_dir: str, model_dir: str | No
 
     ``load_model`` runs once per Python worker and returns the predicting
     function of a model of any library (see ``neural.score_loaded``). Without
-    it, the network saved in ``model_dir`` is used; without that too, one is
-    trained and saved first.
+    it, the network saved in ``model_dir`` or under its name by an earlier job
+    is used; if there is none, one is trained and saved first.
     """
     _, _, test = _assembled_split(spark, data_dir)
     if load_model is not None:
         return neural.score_loaded(test, load_model).select(KEY, "prediction")
-    path = model_dir or train_neural(spark, data_dir)
+    path = model_dir or latest_version(spark, output_folder(spark, NEURAL)) or train_neural(spark, data_dir)
     return neural.score(test, neural.load(spark, path)).select(KEY, "prediction")
 
 

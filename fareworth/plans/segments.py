@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fareworth import settings
 from fareworth.operators import reports, segments
 from fareworth.operators import transactions as tx_ops
-from fareworth.sources.files import write_customer_table
+from fareworth.sources.outputs import replace_table
 from fareworth.sources.tables import Tables
-from fareworth.session import materialize, shared_path
+from fareworth.session import materialize
 
 
 def segment_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     The segment table is also written, keyed by user_id, for downstream use.
     """
     table = segment_table(spark, data_dir)
-    write_customer_table(table, shared_path(spark, "rfm_segments"))
+    replace_table(table, "rfm_segments")
     return table
 
 

@@ -63,16 +63,15 @@ def batched_export(df: DataFrame, path: str, key: str = "user_id", batches: int
                    resume: bool = False) -> list[tuple[int, int]]:
     """Write a table to a folder in batches of keys, restartable without repeated rows.
 
-    A fresh run starts a new folder with an empty headed table, then adds
-    batch i (keys whose hash falls in bucket i) as ``batch=i``. With ``resume``
-    batches already committed are skipped and the others written. Nothing is
+    The folder starts with an empty headed table, then batch i (keys whose hash
+    falls in bucket i) is added as ``batch=i``. With ``resume``, batches already committed are skipped and the others written. Nothing is
     ever replaced: a batch that stopped while its files were being committed
     is an error, and its sub-folder has to be removed by hand. ``df`` should
     be materialized, as each batch reads it once. Returns (batch, rows) pairs.
     """
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(batches)).cast("int")
     opts = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    if not resume:
+    if not (resume and _any_file(df.sparkSession, f"{path.rstrip('/')}/_SUCCESS")):
         df.limit(0).write.options(**opts).csv(path)
     sizes = {r["b"]: r["n"] for r in df.groupBy(bucket.alias("b")).count()
              .withColumnRenamed("count", "n").collect()}

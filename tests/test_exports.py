@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fareworth.plans import exports, reference_sql
 from fareworth.sources.files import batched_export, read_customer_table
 from fareworth.sources.ingest import ingest_bookings
+from fareworth.sources.outputs import latest_version, replace_output
 from fareworth.sources.tables import CUSTOMER_TABLES, table_path
 from tests.compare import assert_same_rows
 
@@ -36,14 +37,15 @@ def test_export_and_reload_round_trip(spark, sf001):
                for r in exports.export_customer_tables(spark, sf001, base).collect()}
     tables = exports.customer_tables(spark, sf001)
     for name, schema in CUSTOMER_TABLES.items():
-        back = read_customer_table(spark, f"{base}/{name}", schema)
+        path = latest_version(spark, f"{base}/{name}")
+        back = read_customer_table(spark, path, schema)
         orig = tables[name]
         assert written[name] == orig.count() == back.count()
         assert back.exceptAll(orig.select(*schema.fieldNames())).count() == 0
-        with open([os.path.join(f"{base}/{name}", f) for f in os.listdir(f"{base}/{name}")
-                   if f.startswith("part-")][0]) as fh:
+        with open([os.path.join(path, f) for f in os.listdir(path) if f.startswith("part-")][0]) as fh:
             assert fh.readline().strip().split(",") == schema.fieldNames()
-    reloaded = exports.reload_customer_tables(spark, sf001, tempfile.mkdtemp(prefix="reload-"))
+    # A second run replaces the tables of the first.
+    reloaded = exports.reload_customer_tables(spark, sf001, base)
     for r in reloaded.collect():
         assert r["bad_rows"] == 0 and r["rows_read"] == written[r["table_name"]]
 
@@ -67,3 +69,31 @@ def test_batched_export_resumes_after_an_interruption(spark):
     os.makedirs(f"{path}/batch=1/_temporary")  # as left by an attempt that committed nothing
     batched_export(df, path, "user_id", 3, resume=True)
     assert spark.read.option("header", True).csv(path).count() == 100
+
+
+def test_an_output_is_replaced_only_when_the_new_one_is_complete(spark):
+    folder = tempfile.mkdtemp(prefix="named-") + "/table"
+    assert latest_version(spark, folder) is None
+    for n in (3, 5):
+        assert replace_output(spark, folder, lambda path: spark.range(n).write.parquet(path) or n) == n
+        assert spark.read.parquet(latest_version(spark, folder)).count() == n
+
+    def fails(path):
+        spark.range(9).write.parquet(path)
+        raise OSError("made up for the test")
+
+    with pytest.raises(OSError):
+        replace_output(spark, folder, fails)
+    assert spark.read.parquet(latest_version(spark, folder)).count() == 5
+    # The version that was left incomplete can be continued.
+    assert replace_output(spark, folder, lambda path: spark.read.parquet(path).count(), resume=True) == 9
+    assert spark.read.parquet(latest_version(spark, folder)).count() == 9
+
+
+def test_profile_export_replaces_and_resumes(spark, sf001):
+    base = tempfile.mkdtemp(prefix="profiles-") + "/out"
+    runs = [exports.profile_batch_export(spark, sf001, base, resume=r).collect() for r in (False, False, True)]
+    assert runs[0] == runs[1] == runs[2]
+    back = spark.read.option("header", True).csv(latest_version(spark, base))
+    assert back.count() == sum(r["rows_written"] for r in runs[0])
+    assert back.select("user_id").distinct().count() == back.count()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareworth.functions.bands import risk_level
-from fareworth.functions.special import hyp2f1, lgamma, lgamma_np
+from fareworth.functions.special import lgamma, lgamma_np, mean_events
 from fareworth.operators import lifetime as lt
 from fareworth.operators import transactions as tx_ops
 from fareworth.plans import lifetime, reference_sql
@@ -42,19 +42,24 @@ def test_lgamma_column_and_array(spark):
     assert np.allclose(got, want, rtol=1e-12, atol=1e-12)
 
 
-def test_hyp2f1_series(spark):
-    cases = [(0.3, 0.7, 2.1, 0.4), (1.5, 0.2, 12.0, 0.83), (-0.5, 0.1, 3.0, 0.05)]
-
-    def direct(a, b, c, z):
-        s, u = 1.0, 1.0
-        for j in range(5000):
-            u *= (a + j) * (b + j) * z / ((c + j) * (j + 1))
-            s += u
-        return s
-
-    df = spark.createDataFrame(cases, "a double, b double, c double, z double")
-    got = [r[0] for r in df.select(hyp2f1(F.col("a"), F.col("b"), F.col("c"), F.col("z"))).collect()]
-    assert np.allclose(got, [direct(*c) for c in cases], rtol=1e-12)
+def fine_mean_events(a, b, s, ratio):
+    """The mean over p by very many small steps, from one end of the beta distribution to the other."""
+    y = np.linspace(-60 / a - 60, 60 / b + 60, 200_001)
+    log_p, log_q = -np.logaddexp(0, -y), -np.logaddexp(0, y)
+    p = np.exp(log_p)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        events = np.where(p > 1e-290, -np.expm1(-s * np.log1p(p * ratio)) / p, s * ratio)
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    return float((events * np.exp(a * log_p + b * log_q - log_beta)).sum() * (y[1] - y[0]))
+
+
+@pytest.mark.parametrize("a", [0.05, 0.9, 1.0, 1.0 + 1e-12, 1.1658, 3.7, 60.0])
+def test_mean_events_for_any_horizon(spark, a):
+    cases = [(b, s, ratio) for b in (0.4, 12.8, 700.0) for s in (0.3, 1.5, 501.5)
+             for ratio in (0.008, 0.7, 8.9, 9.1, 1e4, 1e9)]
+    df = spark.createDataFrame(cases, "b double, s double, ratio double")
+    got = [r[0] for r in df.select(mean_events(a, F.col("b"), 0.4, F.col("s"), F.col("ratio"))).collect()]
+    assert np.allclose(got, [fine_mean_events(a, *c) for c in cases], rtol=1e-8)
 
 
 def test_pinned_probability_alive_and_expectation(spark):

@@ -81,6 +81,25 @@ def test_tie_gives_one_repeatable_row(spark):
     assert outs == {"y"}
 
 
+def test_equal_names_score_full_in_every_script(spark):
+    names = ["राम कुमार", "王小明", "Иван Петров", "محمد علي", "Γιώργος", "Zoë Müller", "김 민준", "அருண் குமார்", "O'Brien 3"]
+    rows = spark.createDataFrame([(n, m) for n in names for m in names], "a string, b string")
+    for row in rows.withColumn("score", name_score(F.col("a"), F.col("b"))).collect():
+        assert row["score"] == 100 if row["a"] == row["b"] else row["score"] < 60, row
+    folded = spark.createDataFrame([("Zoe\u0308 MULLER", "Zoë Müller"), ("Straße Øre", "strasse ore"), ("Пётр", "ПЕТР"),
+                                    ("कि", "की")], "a string, b string")
+    assert [r[0] for r in folded.select(name_score(F.col("a"), F.col("b"))).collect()] == [100, 100, 100, 50]
+
+
+def test_account_with_a_name_in_another_script_keeps_its_holder(spark):
+    users = spark.createDataFrame([(5, "राम कुमार", None, None)], USER_DDL)
+    t = dt.datetime(2019, 1, 1)
+    rows = [(5, t, t, "राम कुमार", 30, "M", None, None, 0, 0, None), (5, t, dt.datetime(2019, 2, 1), "सीता देवी", 28, "F", None, None, 0, 0, None),
+            (5, t, t, "王小明", 31, "M", None, None, 0, 0, None)]
+    got = prof.resolve_account_holder(prof.candidate_passengers(_dedup_rows(spark, rows), users)).collect()
+    assert [r["name"] for r in got] == ["राम कुमार"]
+
+
 def test_home_city_cases(spark):
     stations = spark.createDataFrame([("A1", 1), ("A2", 1), ("B1", 2), ("C1", None)],
                                      "code string, city_id int")
