@@ -31,18 +31,20 @@ _ALONE = f"^$|^{_WHITE}|{_WHITE}$"
 
 # Remembered words take some hundred bytes each in every Python worker.
 MAX_WORDS = 200_000
+TOKENIZER_WORDS = 1_500_000
 JOINED_WORDS = 20_000
 
 
 class WordEncoder:
-    """Encodes Arrow string arrays; remembers up to ``MAX_WORDS`` words between batches.
+    """Encodes Arrow string arrays; remembers about ``most`` words between batches.
 
     ``encode_all`` encodes a list of strings; ``widths`` gives the number of
     bytes of every token id.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], list[Sequence[int]]], widths: np.ndarray):
-        self.encode_all, self.widths = encode_all, widths
+    def __init__(self, encode_all: Callable[[list[str]], list[Sequence[int]]], widths: np.ndarray,
+                 most: int = MAX_WORDS):
+        self.encode_all, self.widths, self.most = encode_all, widths, most
         self._forget()
 
     def _forget(self) -> None:
@@ -90,7 +92,7 @@ class WordEncoder:
 
     def _slots(self, words: pa.Array) -> np.ndarray:
         """Places of distinct words, each with a space before it, in the memory; new ones are added."""
-        if len(self.words) > MAX_WORDS:
+        if len(self.words) > self.most:
             self._forget()
         new = words.filter(pc.invert(pc.is_in(words, value_set=self.words)))
         alone = pc.match_substring_regex(new, _ALONE)
@@ -157,4 +159,4 @@ def tokenizer_encoder(config: bytes) -> WordEncoder:
     widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
     widths[list(vocabulary.values())] = [len(t) for t in vocabulary]
     return WordEncoder(lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
-                       widths)
+                       widths, TOKENIZER_WORDS)
