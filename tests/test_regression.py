@@ -122,9 +122,22 @@ def test_scores_with_a_model_of_another_library(spark, sf001):
     assert len(got) and np.allclose(got.prediction, np.nan_to_num(np.array(want.tolist(), float)) @ np.arange(1.0, 7.0))
 
 
-def test_saved_model_scores_the_same(spark, sf001, tmp_path):
-    preds = regression.score_saved_model(spark, sf001, str(tmp_path / "gbt"))
-    assert preds.count() == regression.features_table(spark, sf001).where("not is_train").count()
+@pytest.mark.parametrize("train, name", [(regression.boosted_trees_clv, regression.BOOSTED),
+                                         (regression.neural_clv_regressor, regression.NEURAL)])
+def test_a_later_job_scores_with_the_saved_model(spark, sf01, monkeypatch, train, name):
+    trained = {r["user_id"]: (r["label"], r["prediction"]) for r in train(spark, sf01).collect()}
+    labels, predictions = np.array(list(trained.values())).T
+    mean = regression.features_table(spark, sf01).where("is_train").agg(F.avg("target_revenue")).first()[0]
+    assert ((labels - predictions) ** 2).mean() < ((labels - mean) ** 2).mean()
+
+    def fit(*_):
+        raise AssertionError("the saved model is to be used")
+
+    monkeypatch.setattr(reg, "boosted_trees", fit)
+    monkeypatch.setattr(regression.neural, "select_and_fit", fit)
+    scored = {r["user_id"]: (r["label"], r["prediction"]) for r in regression.score_saved_model(spark, sf01, name).collect()}
+    assert scored.keys() == trained.keys()
+    assert all(scored[u] == pytest.approx(v, rel=1e-9) for u, v in trained.items())
 
 
 def test_stacked_pipeline_reports_one_row(spark, sf001, tmp_path):
