@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareworth.functions.dates import as_date, date_lit
+from fareworth.session import materialize
 
 
 def cohort_retention(tx: DataFrame, last_day) -> DataFrame:
@@ -64,3 +65,42 @@ def returns_by_risk(churn: DataFrame, spend: DataFrame) -> DataFrame:
     return churn.join(back, "user_id", "left").groupBy("risk").agg(
         F.count(F.lit(1)).alias("users"), F.avg("prob_alive").alias("prob_alive_mean"), F.count_if("back").alias("returned"),
         (F.count_if("back") / F.count(F.lit(1))).alias("return_rate"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+
+
+def tenths(customers: DataFrame, by: str) -> DataFrame:
+    """Customers in ten groups of equal size by a column, the largest values in group 1: adds ``tenth``.
+
+    Nulls come last, equal values by user_id. Rows are dealt out by value, so
+    that no task sorts them all; a row's rank is its place in its part plus
+    the size of the parts before.
+    """
+    order = [F.desc_nulls_last(by), F.asc("user_id")]
+    parts = materialize(customers.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    sizes = parts.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    before = sizes.select("part", F.coalesce(F.sum("size").over(
+        Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.sum("size").over(Window.partitionBy()).alias("all"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(*order)) + F.col("before")
+    return parts.join(before, "part").withColumn("tenth", F.ceil(10 * place / F.col("all")).cast("int")).drop("part", "before", "all")
+
+
+def value_lift(backtest: DataFrame) -> DataFrame:
+    """Revenue found by choosing customers by predicted value, by past repeat spend, and with hindsight.
+
+    ``backtest`` has one row per customer (see ``plans.lifetime.backtest_table``).
+    Shares count all groups up to a row's own; they are null without revenue.
+    """
+    customers = materialize(backtest.select("user_id", "predicted_clv", "actual_clv",
+                                            (F.col("frequency") * F.col("monetary_value")).alias("past")))
+    to_here = Window.orderBy("tenth")
+    total = F.sum("actual").over(Window.partitionBy())
+
+    def found(by: str, share: str) -> DataFrame:
+        groups = tenths(customers, by).groupBy("tenth").agg(
+            F.count(F.lit(1)).alias("users"), F.coalesce(F.sum("predicted_clv"), F.lit(0.0)).alias("predicted"),
+            F.sum("actual_clv").alias("actual"))
+        return groups.withColumn(share, F.when(total > 0, F.sum("actual").over(to_here) / total))
+
+    return (found("predicted_clv", "model_share")
+            .join(found("past", "history_share").select("tenth", "history_share"), "tenth")
+            .join(found("actual_clv", "ideal_share").select("tenth", "ideal_share"), "tenth"))

@@ -13,7 +13,7 @@ from fareworth import settings
 from fareworth.functions.dates import horizon_end
 from fareworth.operators import outcomes, regression, segments
 from fareworth.operators import transactions as tx_ops
-from fareworth.plans.lifetime import churn_table
+from fareworth.plans.lifetime import backtest_table, churn_table
 from fareworth.plans.regression import save_model
 from fareworth.session import materialize
 from fareworth.sources.outputs import output_folder
@@ -46,6 +46,11 @@ def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.returns_by_risk(materialize(churn_table(spark, data_dir, CUTOFF)), outcomes.spend_between(later))
 
 
+def clv_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the test customers with the highest predicted value are those who then spend most."""
+    return outcomes.value_lift(backtest_table(spark, data_dir))
+
+
 def forecast_customer_value(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Forecast every current customer's revenue of the 90 days after the reporting end.
 
@@ -60,7 +65,7 @@ def forecast_customer_value(spark: SparkSession, data_dir: str, model_dir: str |
     now = tx_ops.clv_features(bookings, END - (CUTOFF - START), END, months=0)
     scored = GBTRegressionModel.load(path).transform(regression.with_vector(
         now.withColumn("features", F.array(*[F.col(c).cast("double") for c in regression.FEATURES]))))
-    return scored.select("user_id", *regression.FEATURES, F.col("prediction").alias("predicted_revenue"))
+    return scored.select(*[c for c in now.columns if c != regression.LABEL], F.col("prediction").alias("predicted_revenue"))
 
 
 def live_purchase_days(spark: SparkSession, data_dir: str) -> DataFrame:

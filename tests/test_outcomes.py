@@ -91,6 +91,25 @@ def test_forecast_beats_the_mean_and_sees_no_later_booking(spark, sf01, duck):
     assert got["T"].max() <= 548
 
 
+def test_lift_equals_plain_ranks(spark):
+    pick = random.Random(9)
+    rows = [(i, pick.randrange(4), pick.choice([0.0, 5.0, 7.5]), pick.choice([None, 1.0, 2.0, pick.random()]),
+             float(pick.randrange(6))) for i in range(47)]
+    df = spark.createDataFrame(rows, "user_id long, frequency long, monetary_value double, predicted_clv double, actual_clv double")
+    got = ops.value_lift(df.repartition(7)).orderBy("tenth").collect()
+    total = sum(r[4] for r in rows)
+
+    def shares(value):
+        ranked = sorted(rows, key=lambda r: (value(r) is None, -(value(r) or 0), r[0]))
+        groups = [math.ceil(10 * (i + 1) / len(rows)) for i in range(len(rows))]
+        return [sum(r[4] for r, g in zip(ranked, groups) if g <= tenth) / total for tenth in range(1, 11)]
+
+    assert [r["tenth"] for r in got] == list(range(1, 11)) and sum(r["users"] for r in got) == 47
+    for column, value in (("model_share", lambda r: r[3]), ("history_share", lambda r: r[1] * r[2]), ("ideal_share", lambda r: r[4])):
+        assert [r[column] for r in got] == pytest.approx(shares(value)), column
+    assert ops.value_lift(df.limit(0)).count() == 0
+
+
 def plain_days(rows):
     days = defaultdict(lambda: [0, 0.0])
     for _, user, at, commission, pnr in {r[0]: r for r in rows}.values():
