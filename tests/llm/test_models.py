@@ -171,11 +171,12 @@ def test_search_goes_on_until_no_node_is_new(spark):
     # On a ring, each step of the search gets only a little further.
     n = 400
     angle = 2 * np.pi * np.arange(n) / n
-    ring = np.column_stack([np.cos(angle), np.sin(angle)]).astype(np.float16)
-    points = spark.createDataFrame([(i, bytearray(np.append(v, np.float16(1)).tobytes())) for i, v in enumerate(ring)],
-                                   "id long, code binary")
-    graph = spark.createDataFrame([(i, [(i - 1) % n, (i + 1) % n], [1.0, 1.0]) for i in range(n)], neighbours.LISTS)
-    found = neighbours.walk(points.where("id = 200").select("id"), graph, points, beam=15).collect()
+    ring = np.column_stack([np.cos(angle), np.sin(angle), np.ones(n), np.full(n, -np.inf)]).astype(np.float16)
+    codes = [v.tobytes() for v in ring]
+    graph = spark.createDataFrame(
+        [(i, bytearray(codes[i]), [(i - 1) % n, (i + 1) % n], [1.0, 1.0], bytearray(codes[i - 1] + codes[(i + 1) % n]), [])
+         for i in range(n)], neighbours.LISTS)
+    found = neighbours.walk(graph.where("id = 200").select("id"), graph, 4, beam=15).collect()
     assert len(found) == 1 and set(found[0]["near"]) == set(range(193, 208))
 
 
@@ -185,6 +186,15 @@ def test_neighbours_of_slightly_more_rows_than_a_block(spark, monkeypatch):
     assert recall(spark, vectors) >= 0.95
 
 
+def test_short_near_copies_find_longer_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 256)
+    pick = np.random.default_rng(5)
+    vectors = pick.normal(size=(1500, 32)) * pick.uniform(0.2, 5, size=(1500, 1))
+    # A group of 200 that are nearly equal and too short to be each other's largest inner products.
+    vectors[::7][:200] = 0.01 * (vectors[0] / np.linalg.norm(vectors[0]) + 0.001 * pick.normal(size=(200, 32)))
+    assert recall(spark, vectors.astype(np.float32)) >= 0.95
+
+
 def test_one_longer_vector_does_not_displace_the_others(spark):
     rows = [(i, [1.0, float(i)]) for i in range(5)] + [(5, [1.0, 2.0, 3.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
