@@ -26,6 +26,8 @@ SEED = 17
 # About so many labelled documents are read for training.
 TRAIN_DOCS = 20_000
 TRIPLES = 1 << 16
+# Bytes of text worked on at once: each takes some fifty bytes of memory.
+SLICE_CHARS = 2_000_000
 SWITCH_PENALTY = 12.0
 RULED_OUT = -50.0
 # A language is written in a script if the script has this share of its letters.
@@ -115,7 +117,7 @@ def train_model(labelled: DataFrame, max_docs: int = TRAIN_DOCS) -> LanguageMode
 
     def count(batches):
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=SLICE_CHARS):
                 langs = np.array(part.column("lang").to_pylist())
                 words = find_words(part.column("text").to_pylist())
                 sizes = np.diff(np.append(words.first_triple, len(words.triples)))
@@ -193,7 +195,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
 
     def label(batches):
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=SLICE_CHARS):
                 labels = _label([t or "" for t in part.column("text").to_pylist()], model, penalty)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(labels[0], pa.string()), pa.array(labels[1], pa.float64()),
