@@ -203,6 +203,8 @@ def first_lists(points: DataFrame, rows: int, width: int, degree: int, seed: int
     """
     block, together = BLOCK_ROWS, rows <= BLOCK_ROWS
     turns = 1 if together else START_ROUNDS
+    # Blocks that differ from turn to turn need not fill a list each.
+    degree = degree if together else -(-degree // 2)
     bits = max(0, round(np.log2(max(1, rows / block))))
     planes = np.random.default_rng(seed).normal(size=(turns, width - 2, bits + 1)).astype(np.float32)
 
