@@ -1,5 +1,6 @@
 """Encoding, decoding and token files against the tokenizer libraries on whole texts."""
 
+import json
 import os
 import zlib
 
@@ -64,6 +65,41 @@ def test_words_encode_like_whole_texts(texts):
     assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == [list(x) for x in encoder.encode_all(texts)]
 
 
+def fresh_encoder(given_texts):
+    """A tokenizer's encoder that knows no words yet, and lists the texts that it gives to the library."""
+    import pyarrow as pa
+
+    from fareworth.llm.words import WordEncoder, tokenizer_encoder
+
+    whole = tokenizer_encoder(vocabulary(TOKENIZER)).encode_all
+    names = json.loads(vocabulary(TOKENIZER))["model"]["vocab"]
+    encoder = WordEncoder(lambda texts: given_texts.extend(texts) or whole(texts), {i: t for t, i in names.items()})
+
+    def check(texts):
+        offsets, ids = encoder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == [list(x) for x in whole(texts)]
+
+    return check
+
+
+def test_a_known_word_is_not_encoded_again_for_the_symbols_after_it():
+    given_texts = []
+    check = fresh_encoder(given_texts)
+    check(["so many harbours"])
+    given_texts.clear()
+    check(["so harbours, harbours. harbours's harbours-2 harbours!\nmany"])
+    assert "harbours" not in "".join(given_texts)
+
+
+def test_words_that_share_a_hash_stay_apart(monkeypatch):
+    from fareworth.llm import words
+
+    monkeypatch.setattr(words, "word_hashes", lambda x: np.zeros(len(x), np.int64))
+    check = fresh_encoder([])
+    for texts in (["one two, three", "two"], ["a three two one, four"], ["x four. three"]):
+        check(texts)
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 11, 16, 17, 32])
 def test_packed_ids_unpack_anywhere(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 1000).astype(np.uint32)
