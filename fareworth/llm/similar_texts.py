@@ -32,6 +32,8 @@ COUNTED = 0.25
 SKETCH_BITS = 1024
 # Documents of one posting list that a task compares at once.
 LIST_ROWS = 4096
+# Words that a task remembers between batches, of some hundred and fifty bytes each.
+MAX_WORDS = 100_000
 # Multipliers of the hash orders that check the candidates.
 ORDERS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 
@@ -99,7 +101,7 @@ def text_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
         limit = np.uint64(int(COUNTED * 2**64))
         for batch in batches:
             rows = []
-            if len(codes) > 500_000:
+            if len(codes) > MAX_WORDS:
                 codes.clear()
             for text in batch.column("text").to_pylist():
                 tokens = shingles(text, codes, n)
@@ -193,6 +195,8 @@ def verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFra
     def collect(batches):
         codes: dict[bytes, int] = {}
         for batch in batches:
+            if len(codes) > MAX_WORDS:
+                codes.clear()
             batch = batch.filter(pa.array(marked(batch.column("doc_id").to_numpy(), marks)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([shingles(t, codes, n).tobytes() for t in
